@@ -30,4 +30,4 @@ def contains_text(name, text) -> Column:
     ``%`` in the text stands for any run of characters and ``_`` for any one
     character; accents must match exactly.
     """
-    return _col(name).ilike(F.concat(F.lit("%"), _col(text), F.lit("%")))
+    return F.ilike(_col(name), F.concat(F.lit("%"), _col(text), F.lit("%")))

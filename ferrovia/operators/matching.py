@@ -26,7 +26,7 @@ def _request_gram(text: F.Column) -> F.Column:
     pieces = F.split(lowered, "[%_]")
     longest = F.aggregate(pieces, F.lit(""),
                           lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
-    return F.substring(longest, 1, GRAM)
+    return longest.substr(F.lit(1), F.lit(GRAM))
 
 
 def _name_grams(name: F.Column) -> F.Column:
@@ -34,7 +34,7 @@ def _name_grams(name: F.Column) -> F.Column:
     n = F.length(lowered)
     grams = F.transform(
         F.sequence(F.lit(1), F.greatest(n * GRAM, F.lit(1))),
-        lambda i: F.substring(lowered, ((i - 1) % n) + 1, ((i - 1) / n).cast("int") + 1))
+        lambda i: lowered.substr(((i - 1) % n) + 1, ((i - 1) / n).cast("int") + 1))
     grams = F.when(n > 0, grams).otherwise(F.array().cast("array<string>"))
     return F.array_distinct(F.array_union(grams, F.array(F.lit(""))))
 

@@ -75,3 +75,33 @@ def percentile_rank(df: DataFrame, value: Column, name: str, digits: int = 9,
     ranked = ranked.select("_pv", pct.alias(name))
     return (keyed.join(ranked, keyed["_pv"].eqNullSafe(ranked["_pv"]), "left")
                  .drop(ranked["_pv"]).drop("_pv"))
+
+
+def percentile_ranks(df: DataFrame, key: str, metrics: Sequence[str], prefix: str = "p_",
+                     digits: int = 9, num_ranges: int | None = None) -> DataFrame:
+    """``percentile_rank`` of several columns at once, one pass for all of them.
+
+    Rows are unpivoted to (key, metric, value); distinct (metric, value)
+    pairs are counted and ranked in a single range-partitioned running total
+    ordered by metric then value. Since every metric has exactly n rows, the
+    count below a value within its metric is the running total minus
+    ``metric_index * n``. Percentiles are pivoted back to one row per key and
+    joined to ``df``, which is read twice (materialise it first when it is
+    expensive).
+    """
+    n = df.agg(F.count(F.lit(1))).scalar()
+    long = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.round(F.col(c).cast("double"), digits).alias("v"))
+        for i, c in enumerate(metrics)])).alias("_mv")).select(key, "_mv.m", "_mv.v")
+    counts = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_ties"))
+    ranked = running_total(counts, [F.col("m").asc(), F.col("v").asc_nulls_last()], F.col("_ties"),
+                           "_before", num_ranges=num_ranges)
+    below = F.col("_before") - F.col("m") * n
+    ranked = ranked.select(F.col("m").alias("_m"), F.col("v").alias("_v"),
+                           F.when(F.col("v").isNotNull(),
+                                  F.lit(100.0) * (below + (F.col("_ties") + F.lit(1)) / F.lit(2.0)) / n)
+                            .alias("_pct"))
+    joined = long.join(ranked, (F.col("m") == F.col("_m")) & F.col("v").eqNullSafe(F.col("_v")))
+    wide = joined.groupBy(key).pivot("m", list(range(len(metrics)))).agg(F.first("_pct"))
+    wide = wide.select(key, *[F.col(str(i)).alias(f"{prefix}{c}") for i, c in enumerate(metrics)])
+    return df.join(wide, key, "left")

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ferrovia.functions import geo
+from ferrovia.session import materialize
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -117,6 +118,8 @@ def nearest_target(points: DataFrame, targets: DataFrame, point_key: Sequence[st
     bound for anything outside the block; the others move to the next, coarser
     level. The last level covers the globe. Only unsettled points are carried
     on, so a point pairs with the targets near it, not with all of them.
+    The open points of each level are checkpointed, which keeps the plan of
+    the next level linear in the number of levels.
     """
     pts = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tgt = targets.filter(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
@@ -131,15 +134,21 @@ def nearest_target(points: DataFrame, targets: DataFrame, point_key: Sequence[st
         cand = geo.with_geodesic_m(p.join(t, ["_cx", "_cy", "_salt"]),
                                    "lat", "lon", "t_lat", "t_lon", "distance_m")
         best = (cand.groupBy(*point_key)
-                    .agg(F.min(best_struct).alias("_best"),
-                         F.first("lat").alias("_plat")))
+                    .agg(F.min(best_struct).alias("_best"), F.first("lat").alias("_plat")))
         if not last:
-            best = best.filter(F.col("_best.distance_m") <= _lower_bound_m(F.col("_plat"), deg))
-        settled = best.select(*point_key, *[F.col(f"_best.{c}").alias(c) for c in target_cols],
-                              F.col("_best.distance_m").alias("distance_m"))
-        settled_parts.append(settled)
-        if not last:
-            remaining = remaining.join(settled.select(*point_key), list(point_key), "left_anti")
+            best = materialize(best.withColumn(
+                "_settled", F.col("_best.distance_m") <= _lower_bound_m(F.col("_plat"), deg)))
+        settled = best.filter(F.col("_settled")) if not last else best
+        settled_parts.append(settled.select(
+            *point_key, *[F.col(f"_best.{c}").alias(c) for c in target_cols],
+            F.col("_best.distance_m").alias("distance_m")))
+        if last:
+            break
+        # Points still open: no candidate in the block, or a candidate not proven nearest.
+        remaining = materialize(remaining.join(
+            best.filter(F.col("_settled")).select(*point_key), list(point_key), "left_anti"))
+        if remaining.isEmpty():
+            break
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)

@@ -64,7 +64,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """Parsed documents to the seventeen flat text columns (rejected ones dropped)."""
-    parsed = parse_documents(docs).filter(F.col("_parsed"))
+    return flatten_parsed(parse_documents(docs))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    """Flatten the output of ``parse_documents``, keeping only parsed documents."""
+    docs_columns = [c for c in parsed.columns if c not in ("_doc", "_parsed")]
+    parsed = parsed.filter(F.col("_parsed"))
     v = F.col("_doc")
     has_contact = _kind(v, _CONTACT).isNotNull()
     street_kind = _kind(v, _ADDRESS + '["schema:streetAddress"]')
@@ -72,7 +78,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     street = (F.when(street_kind.startswith("ARRAY"),
                      F.when(F.size(street_list) > 0, F.array_join(street_list, "; ")))
                .when(_is_scalar(street_kind), _get(v, _ADDRESS + '["schema:streetAddress"]')))
-    extra = [c for c in docs.columns if c not in ("content", "source_file")]
+    extra = [c for c in docs_columns if c not in ("content", "source_file")]
     return parsed.select(
         _get(v, '$["@id"]').alias("id"),
         _get(v, '$["dc:identifier"]').alias("identifier"),
