@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ferrovia.plans.poi import PoiTables, build_category_dimension, count_pois_by_family
+from ferrovia.plans.poi import build_category_dimension, count_pois_by_family
 from ferrovia.plans.scoring import ScoreTables
 from ferrovia.plans.stations import StationTables
 from ferrovia.session import materialize
@@ -175,7 +175,7 @@ def dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = ScoreTables(spark, base_dir)
     scores = materialize(tables.scores())
     pairs = materialize(tables.pairs(scores))
-    cats = PoiTables(spark, base_dir).categories()
+    cats = tables.proximity.pois.categories()
     families = count_pois_by_family(cats, build_category_dimension(cats))
     return build_dashboard(scores, pairs, families, tables.stations.fact_punctuality())
 

@@ -12,6 +12,7 @@ from ferrovia.functions.numbers import to_number, within_bounds
 from ferrovia.operators.dedup import first_per_key
 from ferrovia.operators.ranking import sequence_key
 from ferrovia.sources.poi_documents import FLAT_COLUMNS, flatten_documents, load_counts
+from ferrovia.session import materialize, spread
 from ferrovia.tables import read_table
 
 SILVER_COLUMNS = ["poi_id", "nom_fr", "description_fr", "email", "telephone", "commune",
@@ -124,20 +125,30 @@ def merge_pois(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 class PoiTables:
-    """The POI tables of one snapshot of ``poi_documents``."""
+    """The POI tables of one snapshot of ``poi_documents``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``reuse`` the cleaned POI table is checkpointed the first time it is
+    needed, for jobs that read it several times (proximity, categories,
+    families).
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, reuse: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.reuse = reuse
+        self._silver_full = None
 
     def documents(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "poi_documents")
 
     def flat(self) -> DataFrame:
-        return flatten_documents(self.documents().select("source_file", "content"))
+        return flatten_documents(spread(self.documents().select("source_file", "content")))
 
     def silver_full(self) -> DataFrame:
-        return latest_per_poi(clean_pois(self.flat()))
+        if self._silver_full is None:
+            full = latest_per_poi(clean_pois(self.flat()))
+            self._silver_full = materialize(full) if self.reuse else full
+        return self._silver_full
 
     def silver(self) -> DataFrame:
         return self.silver_full().select(*SILVER_COLUMNS)
@@ -195,7 +206,7 @@ def poi_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def poi_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The POI table after merging every delivered document, newest delivery winning."""
     tables = PoiTables(spark, base_dir)
-    docs = tables.documents().select("source_file", "content", "modified_at")
+    docs = spread(tables.documents().select("source_file", "content", "modified_at"))
     incoming = clean_pois(flatten_documents(docs))
     merged = merge_pois(None, incoming.select(*SILVER_COLUMNS, "modified_at", "source_file"))
     return merged.select(*SILVER_COLUMNS)

@@ -97,7 +97,7 @@ class ProximityTables:
     def __init__(self, spark: SparkSession, base_dir: str,
                  stations: StationTables | None = None, pois: PoiTables | None = None):
         self.stations = stations or StationTables(spark, base_dir)
-        self.pois = pois or PoiTables(spark, base_dir)
+        self.pois = pois or PoiTables(spark, base_dir, reuse=True)
 
     def pairs(self, dim: DataFrame | None = None) -> DataFrame:
         d = dim if dim is not None else self.stations.dimension()

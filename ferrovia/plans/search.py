@@ -22,6 +22,7 @@ from ferrovia.plans.carbon import build_emission_factors, compare_journey_emissi
     passenger_factor_rows
 from ferrovia.plans.poi import PoiTables
 from ferrovia.plans.timetable import Timetable, build_transport_modes, counting_calls
+from ferrovia.session import materialize
 
 DEFAULT_TIME = "00:00"
 DEFAULT_RADIUS_M = 1000
@@ -217,7 +218,7 @@ def run_search(requests: DataFrame, net: Network, stations: DataFrame, pois: Dat
     ``pois`` None the POI list is NULL. ``centres`` (request_id, c_lat, c_lon)
     overrides the POI search centre.
     """
-    journeys = find_direct_trips(requests, net)
+    journeys = materialize(find_direct_trips(requests, net))
     segments = journey_paths(journeys, net)
     comp = journey_emissions(journeys, segments, factors)
     comp_agg = comp.groupBy(*JOURNEY_KEY).agg(
@@ -306,7 +307,7 @@ def journey_segments(spark: SparkSession, base_dir: str, requests: DataFrame) ->
 def compare_emissions(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
     ctx = SearchContext(spark, base_dir)
     net = ctx.network()
-    journeys = find_direct_trips(requests, net)
+    journeys = materialize(find_direct_trips(requests, net))
     return journey_emissions(journeys, journey_paths(journeys, net), ctx.factors())
 
 

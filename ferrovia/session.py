@@ -74,3 +74,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    A small table stored as one file arrives as a single partition, so
+    row-heavy work before the first shuffle would run in one task. Inputs
+    that already span many files are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
