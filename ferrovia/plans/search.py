@@ -128,7 +128,7 @@ class Network:
 
     def trip_modes(self) -> DataFrame:
         """(trip_id, train_mode, mode_label) for every trip that has a path."""
-        paths = self.tt.paths().select("trip_id")
+        paths = self.tt.path_trips().select("trip_id")
         modes = build_transport_modes(paths, self.calls)
         parsed = paths.select("trip_id", gtfs_ids.trip_prefix("trip_id").alias("prefix"),
                               gtfs_ids.trip_code("trip_id").alias("code"))

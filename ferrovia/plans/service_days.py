@@ -90,7 +90,7 @@ def direct_links_on_date(spark: SparkSession, base_dir: str, on_date: str | None
     tt = Timetable(spark, base_dir)
     cal = tt.calendar()
     day = on_date if on_date is not None else first_running_date(cal)
-    gold_trips = tt.paths().select("trip_id", "service_id")
+    gold_trips = tt.path_trips().select("trip_id", "service_id")
     return links_on_date(tt.stop_times(), tt.stops(), gold_trips, cal, day)
 
 
@@ -103,10 +103,10 @@ def daily_trips_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     tt = Timetable(spark, base_dir)
     from ferrovia.plans.search import Network
     modes = Network(tt).trip_modes()
-    gold = tt.paths().select("trip_id", "service_id").join(modes, "trip_id")
+    gold = tt.path_trips().select("trip_id", "service_id").join(modes, "trip_id")
     return trips_per_day_and_mode(gold, tt.calendar())
 
 
 def trip_service_days(spark: SparkSession, base_dir: str) -> DataFrame:
     tt = Timetable(spark, base_dir)
-    return service_days_per_trip(tt.paths().select("trip_id", "service_id"), tt.calendar())
+    return service_days_per_trip(tt.path_trips().select("trip_id", "service_id"), tt.calendar())

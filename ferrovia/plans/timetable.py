@@ -248,8 +248,14 @@ class Timetable:
     def paths(self) -> DataFrame:
         return build_trip_paths(self.trips(), self.stop_times(), self.stops())
 
+    def path_trips(self) -> DataFrame:
+        """The trips of ``paths()`` (those with a call at a known stop), without building paths."""
+        with_calls = self.stop_times().select("trip_id", "stop_id").join(
+            self.stops().select("stop_id"), "stop_id", "left_semi").select("trip_id")
+        return self.trips().join(with_calls, "trip_id", "left_semi")
+
     def modes(self) -> DataFrame:
-        return build_transport_modes(self.paths(), self.stop_times())
+        return build_transport_modes(self.path_trips(), self.stop_times())
 
     def gold(self) -> DataFrame:
         paths = build_trip_paths(self.trips(), self.stop_times(), self.stops(), with_length=True)
