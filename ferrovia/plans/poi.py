@@ -162,11 +162,11 @@ class PoiTables:
 
 # ------------------------------------------------------------------ jobs
 def poi_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flatten every readable document; fails when there is no document at all."""
-    tables = PoiTables(spark, base_dir)
-    if not tables.documents().limit(1).collect():
-        raise EmptyLoadError("no POI document to load")
-    return tables.flat().select(*FLAT_COLUMNS)
+    """Flatten every readable document; fails when no document can be loaded."""
+    flat = PoiTables(spark, base_dir).flat().select(*FLAT_COLUMNS)
+    if not flat.limit(1).collect():
+        raise EmptyLoadError("no POI document could be loaded")
+    return flat
 
 
 def poi_load_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ferrovia.functions import geo, gtfs_ids
 from ferrovia.operators.matching import match_text
 from ferrovia.operators.spatial import nearest_target, points_within
-from ferrovia.plans.carbon import build_emission_factors, compare_journey_emissions, \
+from ferrovia.plans.carbon import checked_emission_factors, compare_journey_emissions, \
     passenger_factor_rows
 from ferrovia.plans.poi import PoiTables
 from ferrovia.plans.timetable import Timetable, build_transport_modes, counting_calls
@@ -264,7 +264,8 @@ class SearchContext:
         return Network(self.tt)
 
     def factors(self) -> DataFrame:
-        return build_emission_factors(self.spark, passenger_factor_rows(self.spark, self.base_dir))
+        """The curated factors after their guards (every id present, none twice)."""
+        return checked_emission_factors(self.spark, passenger_factor_rows(self.spark, self.base_dir))
 
 
 def locate_station(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
