@@ -25,29 +25,20 @@ def _get(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def _kind(v: Column, path: str) -> Column:
-    """Type name of the value at ``path`` (NULL when the path is missing)."""
-    sub = F.try_variant_get(v, path, "variant")
-    return F.when(sub.isNotNull(), F.schema_of_variant(sub))
-
-
-def _is_scalar(kind: Column) -> Column:
-    return (kind.isNotNull() & ~kind.startswith("ARRAY") & ~kind.startswith("OBJECT")
-            & (kind != "NULL") & (kind != "VOID"))
+def _as_list(v: Column, path: str) -> Column:
+    """The value at ``path`` as a list of texts; NULL when it is not a list."""
+    return _get(v, path, "array<string>")
 
 
 def _joined(v: Column, path: str) -> Column:
     """A list joined with '; '; a lone scalar counts as a one-item list."""
-    kind = _kind(v, path)
-    return (F.when(kind.startswith("ARRAY"), F.array_join(_get(v, path, "array<string>"), "; "))
-             .when(_is_scalar(kind), _get(v, path)))
+    items = _as_list(v, path)
+    return F.when(items.isNotNull(), F.array_join(items, "; ")).otherwise(_get(v, path))
 
 
 def _first(v: Column, path: str) -> Column:
     """First item of a list, or the value itself when it is a lone scalar."""
-    kind = _kind(v, path)
-    return (F.when(kind.startswith("ARRAY"), _get(v, path + "[0]"))
-             .when(_is_scalar(kind), _get(v, path)))
+    return F.when(_as_list(v, path).isNotNull(), _get(v, path + "[0]")).otherwise(_get(v, path))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -58,7 +49,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("content"))
     out = docs.withColumn("_doc", v)
-    parsed = F.col("_doc").isNotNull() & F.schema_of_variant(F.col("_doc")).startswith("OBJECT")
+    # Valid JSON whose first non-blank character is "{" has an object root.
+    parsed = F.col("_doc").isNotNull() & F.ltrim(F.col("content")).startswith("{")
     return out.withColumn("_parsed", F.coalesce(parsed, F.lit(False)))
 
 
@@ -72,12 +64,11 @@ def flatten_parsed(parsed: DataFrame) -> DataFrame:
     docs_columns = [c for c in parsed.columns if c not in ("_doc", "_parsed")]
     parsed = parsed.filter(F.col("_parsed"))
     v = F.col("_doc")
-    has_contact = _kind(v, _CONTACT).isNotNull()
-    street_kind = _kind(v, _ADDRESS + '["schema:streetAddress"]')
-    street_list = _get(v, _ADDRESS + '["schema:streetAddress"]', "array<string>")
-    street = (F.when(street_kind.startswith("ARRAY"),
-                     F.when(F.size(street_list) > 0, F.array_join(street_list, "; ")))
-               .when(_is_scalar(street_kind), _get(v, _ADDRESS + '["schema:streetAddress"]')))
+    has_contact = _get(v, _CONTACT, "variant").isNotNull()
+    street_list = _as_list(v, _ADDRESS + '["schema:streetAddress"]')
+    street = F.when(street_list.isNotNull(),
+                    F.when(F.size(street_list) > 0, F.array_join(street_list, "; "))) \
+              .otherwise(_get(v, _ADDRESS + '["schema:streetAddress"]'))
     extra = [c for c in docs_columns if c not in ("content", "source_file")]
     return parsed.select(
         _get(v, '$["@id"]').alias("id"),
