@@ -40,3 +40,12 @@ def missing_references(child: DataFrame, parent: DataFrame, child_key: str,
     parents = parent.select(F.col(pk).alias(child_key)).distinct()
     return (child.select(child_key).filter(F.col(child_key).isNotNull()).distinct()
                  .join(parents, child_key, "left_anti"))
+
+
+def union_keys(frames, key: str) -> DataFrame:
+    """Distinct non-NULL values of ``key`` across several tables."""
+    parts = [f.select(key) for f in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col(key).isNotNull()).distinct()

@@ -16,7 +16,7 @@ from ferrovia.functions.lookups import DEPARTMENT_REGIONS, lookup_frame
 from ferrovia.functions.numbers import (normalize_trigram, pad_uic, to_int_trunc, to_number,
                                         within_bounds)
 from ferrovia.functions.text import normalize_place_name
-from ferrovia.operators.columns import resolve_columns
+from ferrovia.operators.columns import resolve_columns, union_keys
 from ferrovia.operators.dedup import first_per_key
 from ferrovia.operators.ranking import sequence_key
 from ferrovia.tables import read_table
@@ -235,9 +235,7 @@ def clean_line_attribute(raw: DataFrame, value_col: str, by_region: bool = False
 def build_line_dimension(region: DataFrame, status: DataFrame, kind: DataFrame,
                          category: DataFrame, name: DataFrame) -> DataFrame:
     """Every line code with its sorted regions (' | '), status, type, category and name."""
-    codes = (region.select("code_ligne").unionByName(status.select("code_ligne"))
-                   .unionByName(kind.select("code_ligne")).unionByName(category.select("code_ligne"))
-                   .unionByName(name.select("code_ligne")).distinct())
+    codes = union_keys([region, status, kind, category, name], "code_ligne")
     regions = region.groupBy("code_ligne").agg(
         F.array_join(F.array_sort(F.collect_set("region")), " | ").alias("region"))
     dim = (codes.join(regions, "code_ligne", "left")
