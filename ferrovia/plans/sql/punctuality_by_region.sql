@@ -9,3 +9,4 @@ WITH p AS (
 SELECT region, avg(taux) AS taux FROM p
 WHERE year(date_mois) >= 2020 AND taux IS NOT NULL
 GROUP BY region
+ORDER BY taux DESC, region NULLS LAST
