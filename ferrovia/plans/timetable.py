@@ -259,7 +259,7 @@ class Timetable:
 
     def gold(self) -> DataFrame:
         paths = build_trip_paths(self.trips(), self.stop_times(), self.stops(), with_length=True)
-        return build_gold_trips(paths, build_transport_modes(paths, self.stop_times()))
+        return build_gold_trips(paths, build_transport_modes(self.path_trips(), self.stop_times()))
 
 
 # --------------------------------------------------------------- the jobs
