@@ -1,7 +1,7 @@
 """Network dashboard: rankings and totals over the score and carbon tables.
 
 Rankings are distributed top-k (``orderBy().limit()`` plans as
-TakeOrderedAndProject: each task keeps its own best k, the driver merges k
+TakeOrderedAndProject: each task keeps its own best k, Spark's driver merges k
 per task), so no table is sorted in one place.
 """
 

@@ -9,11 +9,13 @@ import zipfile
 from ferrovia.sources.factor_csv import FACTOR_HEADERS, read_factor_csv
 from ferrovia.sources.gtfs_archive import read_gtfs_archive
 from ferrovia.sources.poi_documents import read_document_files
-from ferrovia.sources.snapshot import write_snapshot
+from ferrovia.sources.snapshot import (latest_complete_run, mark_complete, new_run, read_current,
+                                       write_snapshot)
 from ferrovia.streaming.poi_stream import ingest_until_drained, rejected_per_batch, start_ingest
 
 
 def test_gtfs_archive_round_trip(spark, scratch):
+    # A made-up two-member feed.
     path = os.path.join(scratch, "feed.zip")
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("gtfs/stops.txt", 'stop_id,stop_name,stop_lat,extra\nA,"Gare, Nord",48.8,x\nB,,49.1,y\n')
@@ -25,6 +27,7 @@ def test_gtfs_archive_round_trip(spark, scratch):
 
 
 def test_factor_csv_round_trip(spark, scratch):
+    # A made-up one-row extract of the factor base, in its published encoding.
     path = os.path.join(scratch, "factors.csv")
     headers = list(FACTOR_HEADERS)
     line = ["43256", "Elément", "Valide", "Train", "", "", "c", "kgCO2e/passager.km", 'Etude "A"; B', "2024", "0,00293"]
@@ -36,12 +39,18 @@ def test_factor_csv_round_trip(spark, scratch):
     assert row.source == 'Etude "A"; B' and row.valeur_totale == "0,00293"
 
 
-def test_snapshot_rerun_replaces(spark, scratch):
+def test_snapshot_runs(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    target = os.path.join(scratch, "t")
-    write_snapshot(df, target, sort_by=["k"])
-    again = write_snapshot(df, target, sort_by=["k"])
-    assert again.count() == 2 and "_loaded_at" in again.columns
+    first = new_run(scratch)
+    stored = write_snapshot(df, f"{first}/t", sort_by=["k"])
+    assert stored.count() == 2 and "_loaded_at" in stored.columns
+    assert latest_complete_run(spark, scratch) is None
+    mark_complete(spark, first)
+    second = new_run(scratch)
+    write_snapshot(df.limit(1), f"{second}/t")
+    assert latest_complete_run(spark, scratch) == first
+    mark_complete(spark, second)
+    assert read_current(spark, scratch, "t").count() == 1
 
 
 def test_document_folder_reader(spark, scratch):
