@@ -47,6 +47,18 @@ def regional_means(fact_punctuality: DataFrame, since_year: int = RECENT_FROM_YE
          .alias("taux"))
 
 
+def yearly_means(fact_punctuality: DataFrame) -> DataFrame:
+    """Per present-day region and year: mean TER rate, months reported, trains planned and run."""
+    ter = fact_punctuality.filter((F.col("type_service") == "TER") & F.col("annee").isNotNull())
+    mapped = ter.withColumn("region_now", map_values(F.col("region"), TER_REGIONS)).filter(
+        F.col("region_now").isNotNull())
+    return mapped.groupBy(F.col("region_now").alias("region"), "annee").agg(
+        F.avg("taux_regularite").alias("taux_moyen"),
+        F.count("taux_regularite").alias("nb_mois"),
+        F.sum("trains_programmes").alias("trains_programmes"),
+        F.sum("trains_circules").alias("trains_circules"))
+
+
 def assign_punctuality(stations: DataFrame, means: DataFrame) -> DataFrame:
     """Each station's regional mean by normalised region name, else the national mean."""
     national = means.agg(F.avg("taux")).scalar()
@@ -162,6 +174,11 @@ def regional_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
     return ScoreTables(spark, base_dir).punctuality()
 
 
+def yearly_regional_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional-train punctuality per present-day region and year (old region names merged)."""
+    return yearly_means(StationTables(spark, base_dir).fact_punctuality())
+
+
 def station_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return ScoreTables(spark, base_dir).scores()
 
