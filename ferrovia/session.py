@@ -65,15 +65,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the stored copy.
 
     Used for tables read several times downstream (the station dimension,
-    proximity pairs, assembled scores): it cuts the lineage, so a lost
-    executor costs a re-read instead of a recomputation from the raw inputs.
+    proximity pairs, assembled scores, open points of the nearest search): it
+    cuts the lineage, so a lost executor costs a re-read instead of a
+    recomputation from the raw inputs. One job computes and writes the table
+    (an unpersisted ``checkpoint()`` would compute it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, label)}/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df):
