@@ -27,6 +27,16 @@ def parse_iso_timestamp(c) -> Column:
             .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), generic))
 
 
+def try_gtfs_date(c) -> Column:
+    """GTFS ``YYYYMMDD`` as a date; anything else NULL."""
+    s = F.trim(_col(c))
+    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_timestamp(s, F.lit("yyyyMMdd"))).cast("date")
+
+
 def parse_gtfs_date(c) -> Column:
-    """GTFS ``YYYYMMDD``; a malformed value fails the job."""
-    return F.to_date(_col(c), "yyyyMMdd")
+    """GTFS ``YYYYMMDD`` as a date; NULL stays NULL, a malformed value fails the job."""
+    s = _col(c)
+    parsed = try_gtfs_date(s)
+    return (F.when(s.isNull(), F.lit(None).cast("date"))
+             .when(parsed.isNotNull(), parsed)
+             .otherwise(F.raise_error(F.concat(F.lit("not a YYYYMMDD date: "), s)).cast("date")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrovia.functions import geo, gtfs_ids
-from ferrovia.functions.dates import parse_gtfs_date
+from ferrovia.functions.dates import parse_gtfs_date, try_gtfs_date
 from ferrovia.functions.lookups import ROUTE_TYPE_LABELS, map_values
 from ferrovia.functions.numbers import (strict_double, strict_int, to_int_trunc, to_number,
                                         within_bounds)
@@ -130,7 +130,7 @@ def lenient_trips(bronze: DataFrame) -> DataFrame:
 def lenient_calendar(bronze: DataFrame) -> DataFrame:
     base = bronze.filter(F.col("service_id").isNotNull() & F.col("date").isNotNull()).select(
         F.trim("service_id").alias("service_id"),
-        parse_gtfs_date(F.trim("date")).alias("date"),
+        try_gtfs_date(F.col("date")).alias("date"),
         F.coalesce(to_int_trunc("exception_type"), F.lit(1)).cast("int").alias("exception_type"))
     return base.distinct()
 

@@ -112,3 +112,13 @@ def test_haversine_100km(spark):
     dlat = math.degrees(100.0 / 6371.0)
     got = one(spark, geo.haversine_km(F.lit(45.0), F.lit(3.0), F.lit(45.0 + dlat), F.lit(3.0)), None)
     assert math.isclose(got, 100.0, rel_tol=1e-9)
+
+
+def test_gtfs_dates(spark):
+    import datetime as dt
+    from ferrovia.functions.dates import parse_gtfs_date, try_gtfs_date
+    assert one(spark, parse_gtfs_date(F.col("v")), "20260604") == dt.date(2026, 6, 4)
+    assert one(spark, try_gtfs_date(F.col("v")), "2026-06-04") is None
+    bad = spark.createDataFrame([("20261345",)], "v string")
+    with pytest.raises(Exception):
+        bad.select(parse_gtfs_date(F.col("v"))).collect()
