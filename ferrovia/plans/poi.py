@@ -13,6 +13,8 @@ from ferrovia.operators.dedup import first_per_key
 from ferrovia.operators.ranking import sequence_key
 from ferrovia.sources.poi_documents import FLAT_COLUMNS, flatten_documents, load_counts
 from ferrovia.session import materialize, spread
+from ferrovia.sources.snapshot import (latest_complete_run, mark_complete, new_run, read_current,
+                                       write_snapshot)
 from ferrovia.tables import read_table
 
 SILVER_COLUMNS = ["poi_id", "nom_fr", "description_fr", "email", "telephone", "commune",
@@ -203,10 +205,31 @@ def poi_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_poi_points(PoiTables(spark, base_dir).flat())
 
 
-def poi_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_documents(spark: SparkSession, docs: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Merge delivered documents into the stored POI table, newest delivery winning.
+
+    ``docs`` has ``source_file``, ``content`` and ``modified_at``. With
+    ``store_dir`` the current complete run there is the table merged into, and
+    the result is written as a new complete run (so a re-delivery leaves the
+    table unchanged and nothing is rewritten in place); without it the merge
+    starts from an empty table. Returns the merged table with the silver
+    columns plus ``modified_at`` and ``source_file``.
+    """
+    incoming = clean_pois(flatten_documents(spread(docs))).select(
+        *SILVER_COLUMNS, "modified_at", "source_file")
+    current = None
+    if store_dir is not None and latest_complete_run(spark, store_dir) is not None:
+        current = read_current(spark, store_dir, "silver_poi")
+    merged = merge_pois(current, incoming)
+    if store_dir is None:
+        return merged
+    run = new_run(store_dir)
+    stored = write_snapshot(merged, f"{run}/silver_poi", stamp=None, sort_by=["poi_id"])
+    mark_complete(spark, run)
+    return stored
+
+
+def poi_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """The POI table after merging every delivered document, newest delivery winning."""
-    tables = PoiTables(spark, base_dir)
-    docs = spread(tables.documents().select("source_file", "content", "modified_at"))
-    incoming = clean_pois(flatten_documents(docs))
-    merged = merge_pois(None, incoming.select(*SILVER_COLUMNS, "modified_at", "source_file"))
-    return merged.select(*SILVER_COLUMNS)
+    docs = PoiTables(spark, base_dir).documents().select("source_file", "content", "modified_at")
+    return upsert_documents(spark, docs, store_dir).select(*SILVER_COLUMNS)

@@ -92,3 +92,16 @@ def test_upsert_is_idempotent_and_order_free(spark):
     reverse = poi.merge_pois(poi.merge_pois(None, second), first)
     as_set = lambda df: {(r.poi_id, r.nom_fr) for r in df.collect()}
     assert as_set(once) == as_set(twice) == as_set(reverse) == {("a", "new"), ("b", "only")}
+
+
+def test_upsert_into_store(spark, scratch):
+    import datetime as dt
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    old = dict(GOOD, **{"rdfs:label": {"fr": ["Ancien nom"]}})
+    first = docs(spark, [("a.json", json.dumps(old), t1), ("b.json", json.dumps(NO_CONTACT), t1)])
+    poi.upsert_documents(spark, first, scratch)
+    again = poi.upsert_documents(spark, first, scratch)
+    assert [(r.poi_id, r.nom_fr) for r in again.collect()] == [("poi:1", "Ancien nom")]
+    newer = docs(spark, [("c.json", json.dumps(GOOD), t2)])
+    after = poi.upsert_documents(spark, newer, scratch)
+    assert [(r.poi_id, r.nom_fr, r.source_file) for r in after.collect()] == [("poi:1", "Musée du test", "c.json")]
