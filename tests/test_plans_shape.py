@@ -24,3 +24,20 @@ def test_no_row_python_udf_in_stations(spark, sf0001):
     from ferrovia.plans.stations import dim_station
     text = plan_text(dim_station(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_text_match_is_an_equi_join(spark):
+    from ferrovia.operators.matching import match_text
+    req = spark.createDataFrame([(1, "lyon"), (2, "%ar_")], "rid int, t string")
+    names = spark.createDataFrame([("Lyon Part Dieu",), ("Paris",)], "name string")
+    text = plan_text(match_text(req, "t", names, "name"))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_per_request_limit_is_cut_before_the_shuffle(spark, sf0001):
+    from ferrovia.plans.search import Network, find_direct_trips
+    from ferrovia.plans.timetable import Timetable
+    req = spark.createDataFrame([(1, "a", "b", "2026-06-02", "06:00")],
+                                "request_id bigint, departure string, arrival string, date string, time string")
+    text = plan_text(find_direct_trips(req, Network(Timetable(spark, sf0001))))
+    assert "WindowGroupLimit" in text
