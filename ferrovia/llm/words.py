@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 _SEGMENT = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARK, _PLAIN = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_MARK[[44, 46]] = True
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -35,10 +38,23 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of all texts, in order, and each text's number of words."""
-    data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
-    hashes, starts, begin = [], [], 0
+def hash_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs of bytes that start at ``offsets`` (the first is 0) and follow each other."""
+    lengths = np.diff(offsets, append=len(data))
+    place = np.arange(len(data)) - np.repeat(offsets, lengths)
+    values = _BYTE_VALUES[data] * _powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(values, offsets) + lengths.astype(np.uint64))
+
+
+def find_words(texts: list[bytes], split_marks: bool = False):
+    """All words of all texts: the joined bytes, each word's begin, length and hash, and words per text.
+
+    With ``split_marks``, a full stop or comma between an ASCII letter or digit and a
+    separator is a word of its own.
+    """
+    joined = b" ".join(texts) + b" "
+    data = np.frombuffer(joined, dtype=np.uint8)
+    hashes, begins, sizes, begin = [], [], [], 0
     while begin < len(data):
         end = min(begin + _SEGMENT, len(data))
         while not _SPACE[data[end - 1]]:  # a segment ends after a separator
@@ -46,21 +62,79 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             end = end + int(step[0]) + 1 if len(step) else min(end + _SEGMENT, len(data))
         part = data[begin:end]
         inside = ~_SPACE[part]
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        first, last = edges[::2], edges[1::2]
-        if len(first):
-            lengths = last - first
-            offsets = np.cumsum(lengths) - lengths
-            place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
-            values = _BYTE_VALUES[part[inside]] * _powers(int(lengths.max()))[place]
-            hashes.append(mix(np.add.reduceat(values, offsets) + lengths.astype(np.uint64)))
-            starts.append(first + begin)
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        if split_marks:
+            first[1:-1] |= _MARK[part[1:-1]] & _PLAIN[part[:-2]] & ~inside[2:]
+        if inside.any():
+            offsets = np.flatnonzero(first[inside])
+            hashes.append(hash_runs(part[inside], offsets))
+            begins.append(np.flatnonzero(first) + begin)
+            sizes.append(np.diff(offsets, append=int(inside.sum())))
         begin = end
     if not hashes:
-        return np.empty(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
-    sizes = np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts))
-    ends = np.searchsorted(np.concatenate(starts), np.cumsum(sizes))
-    return np.concatenate(hashes), np.diff(ends, prepend=0)
+        none = np.empty(0, dtype=np.int64)
+        return joined, none, none, none.astype(np.uint64), np.zeros(len(texts), dtype=np.int64)
+    text_ends = np.cumsum(np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts)))
+    starts = np.concatenate(begins)
+    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return joined, starts, np.concatenate(sizes), np.concatenate(hashes), counts
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts, in order, and each text's number of words."""
+    return find_words(texts)[3:]
+
+
+class RememberedIds:
+    """Token ids of pieces of text, kept by the pieces' hashes in flat arrays.
+
+    Holds up to ``limit`` pieces; when more come, it starts anew.
+    """
+
+    def __init__(self, limit: int = 1_500_000):
+        self.limit = limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys = np.empty(0, dtype=np.uint64)
+        self.starts = np.empty(0, dtype=np.int64)
+        self.sizes = np.empty(0, dtype=np.int64)
+        self.ids = np.empty(0, dtype=np.uint32)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.searchsorted(self.keys, keys)
+        found = place < len(self.keys)
+        found[found] = self.keys[place[found]] == keys[found]
+        return place, found
+
+    def _add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.keys, self.starts, self.ids = keys[order], starts[order], np.concatenate([self.ids, ids])
+
+    def encode(self, joined: bytes, begins: np.ndarray, lengths: np.ndarray, hashes: np.ndarray,
+               encode_new) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all given pieces in a row, and how many each has.
+
+        ``encode_new`` gets a list of distinct pieces and returns their numbers of ids and the ids.
+        """
+        keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        place, found = self._find(keys)
+        if not found.all():
+            if len(self.keys) + int((~found).sum()) > self.limit:
+                self._clear()
+                found[:] = False
+            new = first[~found]
+            pieces = [joined[b:e] for b, e in zip(begins[new].tolist(), (begins[new] + lengths[new]).tolist())]
+            self._add(keys[~found], *encode_new(pieces))
+            place, _ = self._find(keys)
+        place = place[inverse]
+        sizes = self.sizes[place]
+        shift = self.starts[place] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
