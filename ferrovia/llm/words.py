@@ -40,10 +40,19 @@ def _powers(count: int) -> np.ndarray:
 
 def hash_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """64-bit hashes of the runs of bytes that start at ``offsets`` (the first is 0) and follow each other."""
-    lengths = np.diff(offsets, append=len(data))
-    place = np.arange(len(data)) - np.repeat(offsets, lengths)
-    values = _BYTE_VALUES[data] * _powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, offsets) + lengths.astype(np.uint64))
+    cuts = np.unique(np.searchsorted(offsets, np.arange(0, len(data), _SEGMENT))).tolist()
+    hashes = []
+    for a, b in zip(cuts, [*cuts[1:], len(offsets)]):
+        stop = int(offsets[b]) if b < len(offsets) else len(data)
+        begins = offsets[a:b] - offsets[a:a + 1]
+        part = data[int(offsets[a]) if a < b else stop:stop]
+        if not len(part):
+            continue
+        lengths = np.diff(begins, append=len(part))
+        place = np.arange(len(part)) - np.repeat(begins, lengths)
+        values = _BYTE_VALUES[part] * _powers(int(lengths.max()))[place]
+        hashes.append(mix(np.add.reduceat(values, begins) + lengths.astype(np.uint64)))
+    return np.concatenate(hashes) if hashes else np.empty(0, dtype=np.uint64)
 
 
 def find_words(texts: list[bytes], split_marks: bool = False):
