@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SEGMENT = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
@@ -170,3 +172,22 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a string column; null becomes empty."""
     return pc.fill_null(column.cast(pa.binary() if column.type != pa.large_string() else pa.large_binary()), b"").to_pylist()
+
+
+def with_text_columns(docs: DataFrame, text_column: str, compute, fields: dict[str, str],
+                      keep_text: bool = True) -> DataFrame:
+    """Add columns that ``compute`` derives from batches of whole texts.
+
+    ``compute`` gets UTF-8 texts (null: empty) and returns one array per field; ``fields`` gives
+    names and types. Columns of those names are replaced, all others stay as they are.
+    """
+    kept = [c for c in docs.columns if c not in fields and (keep_text or c != text_column)]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "computed_from", 2 << 20):
+            made = compute(as_bytes(batch.column("computed_from")))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, made)], names=[*kept, *fields])
+
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    return docs.select(*kept, F.col(text_column).alias("computed_from")).mapInArrow(
+        rows, ", ".join(kinds + [f"`{name}` {kind}" for name, kind in fields.items()]))
