@@ -84,18 +84,42 @@ def _fit(owner: np.ndarray, feature: np.ndarray, scale: np.ndarray, grades: np.n
 
 
 def _best_cut(above: np.ndarray, toxic: np.ndarray) -> float:
-    """The P(grade > 0) that parts toxic from clean texts with the fewest errors, in the middle of the gap."""
+    """The P(grade > 0) that parts toxic from clean texts with the fewest errors; the lowest of equal ones."""
     odds = np.log(above) - np.log1p(-above)
     order = np.argsort(odds, kind="stable")
     odds, toxic = odds[order], toxic[order]
     errors = np.cumsum(toxic)[:-1] + np.cumsum(~toxic[::-1])[::-1][1:]
     errors = np.where(np.diff(odds) > 1e-9, errors, len(odds))
-    best = np.flatnonzero(errors == errors.min())
-    best = best[np.argmax(np.diff(odds)[best])]
+    best = int(np.argmin(errors))
     return float(1 / (1 + np.exp(-(odds[best] + odds[best + 1]) / 2)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, max_features: int = 50_000,
+def _learn(owner: np.ndarray, feature: np.ndarray, count: int, toxic: np.ndarray, rows: np.ndarray,
+           max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all ``count`` features (0 for those that tell nothing) and thresholds, from some texts."""
+    weights = np.zeros(count)
+    if toxic[rows].all() or not toxic[rows].any():
+        return weights, np.array([30.0, 30.0])
+    use = rows[owner]
+    owner, feature = (np.cumsum(rows) - 1)[owner[use]], feature[use]
+    toxic = toxic[rows]
+    with_it = np.bincount(feature[toxic[owner]], minlength=count)
+    without = np.bincount(feature[~toxic[owner]], minlength=count)
+    ratio = np.log((with_it + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((~toxic).sum() + 1))
+    score = np.where((with_it + without >= 4) & (np.abs(ratio) > 1), np.abs(ratio) * np.sqrt(with_it + without), 0)
+    kept = np.argsort(-score, kind="stable")[:max_features]
+    kept = np.sort(kept[score[kept] > 0])
+    place = np.full(count, -1)
+    place[kept] = np.arange(len(kept))
+    use = place[feature] >= 0
+    owner, feature = owner[use], place[feature[use]]
+    telling = np.bincount(owner, weights=ratio[kept][feature] > 2, minlength=len(toxic))
+    grades = toxic.astype(int) + (toxic & (telling > np.median(telling[toxic])))
+    weights[kept], thresholds = _fit(owner, feature, ratio[kept], grades)
+    return weights, thresholds
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6_000, max_features: int = 50_000,
                  max_bytes: int = 1_000_000) -> ToxicityModel:
     """Learn from about ``sample`` labelled documents, chosen by the hash of their ids.
 
@@ -108,6 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, max_f
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_003)) / 1_000_003 < share)
     rows = (docs.select("doc_id", "text").filter(F.octet_length("text") <= max_bytes)
             .join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect())
+    rows.sort()  # the order of arrival must not matter
     toxic = np.array([r["toxic"] for r in rows], dtype=np.int64) > 0
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.zeros(0), np.array([50.0, 50.0]))
@@ -121,22 +146,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, max_f
         owners.append(owner[new] + begin)
         features.append(found[new])
     owner, (names, feature) = np.concatenate(owners), np.unique(np.concatenate(features), return_inverse=True)
-    with_it = np.bincount(feature[toxic[owner]], minlength=len(names))
-    without = np.bincount(feature[~toxic[owner]], minlength=len(names))
-    ratio = np.log((with_it + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((~toxic).sum() + 1))
-    score = np.where(with_it + without >= 4, np.abs(ratio) * np.sqrt(with_it + without), 0)
-    kept = np.sort(np.argsort(-score, kind="stable")[:max_features])
-    kept = kept[(score[kept] > 0) & (np.abs(ratio[kept]) > 1)]
-    place = np.full(len(names), -1)
-    place[kept] = np.arange(len(kept))
-    use = place[feature] >= 0
-    owner, feature = owner[use], place[feature[use]]
-    telling = np.bincount(owner, weights=ratio[kept][feature] > 2, minlength=len(texts))
-    grades = toxic.astype(int) + (toxic & (telling > np.median(telling[toxic])))
-    weights, thresholds = _fit(owner, feature, ratio[kept], grades)
-    evidence = np.bincount(owner, weights=weights[feature], minlength=len(texts))
-    above = 1 / (1 + np.exp(np.clip(thresholds[0] - evidence, -30, 30)))
-    return ToxicityModel(names[kept], weights, thresholds, _best_cut(above, toxic))
+    above = np.empty(len(texts))
+    half = np.arange(len(texts)) // 25 % 2  # rows are sorted by text, so copies mostly share a half
+    for side in (0, 1):  # each half is judged by what the other one teaches
+        weights, thresholds = _learn(owner, feature, len(names), toxic, half != side, max_features)
+        evidence = np.bincount(owner, weights=weights[feature], minlength=len(texts))
+        above[half == side] = 1 / (1 + np.exp(np.clip(thresholds[0] - evidence, -30, 30)))[half == side]
+    weights, thresholds = _learn(owner, feature, len(names), toxic, half >= 0, max_features)
+    known = weights != 0
+    return ToxicityModel(names[known], weights[known], thresholds, _best_cut(above, toxic))
 
 
 def grade_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
