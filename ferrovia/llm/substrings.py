@@ -24,9 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ferrovia.llm.words import as_bytes, hash_words, mix, ngram_hashes, text_batches
 from ferrovia.tables import read_table
@@ -208,7 +210,7 @@ def _repeat_rows(window: int, group_rows: int):
     return rows
 
 
-def _cut_rows(schema: pa.Schema, text: str):
+def _cut_rows(schema: pa.Schema, text: str, respace: bool):
     """Documents without their repeated word ranges."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "dedup_text"):
@@ -224,10 +226,11 @@ def _cut_rows(schema: pa.Schema, text: str):
                         left += words[at:start]
                     at = max(at, stop)
                 left = left + words[at:] if own else words
-                kept.append(b" ".join(left))
+                kept.append(b" ".join(left) if own or respace else None)
                 totals.append(len(words))
                 removed.append(len(words) - len(left))
-            made = {text: pa.array(kept, pa.binary()).cast(pa.string()), "n_words": pa.array(totals, pa.int64()),
+            cut = pa.array(kept, pa.binary()).cast(pa.string())
+            made = {text: cut if respace else pc.coalesce(cut, batch.column("dedup_text")), "n_words": pa.array(totals, pa.int64()),
                     "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([made[f.name] if f.name in made else batch.column(f.name).cast(f.type)
                                               for f in schema], schema=schema)
@@ -235,16 +238,17 @@ def _cut_rows(schema: pa.Schema, text: str):
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
-                             text_column: str = "text", frequent_anchor: int = 1000,
-                             group_rows: int = 200_000) -> DataFrame:
+                             text_column: str = "text", respace: bool = False,
+                             frequent_anchor: int = 1000, group_rows: int = 200_000) -> DataFrame:
     """Cut from each text all words covered by a window of words that also starts earlier.
 
     Earlier means in a document of smaller id, or earlier in the same document;
     windows are judged on the input. Returns all columns of ``docs`` with the kept
-    words joined by single spaces as the text, and ``n_words`` and ``n_removed``
-    (which replace columns of that name).
+    words, joined by single spaces, as the text of documents that lose some, and
+    ``n_words`` and ``n_removed`` (which replace columns of that name). Other texts
+    stay as they are, unless ``respace`` asks for single spaces in them too.
 
-    A null text is empty and stays as the empty text. A null id comes after all
+    A null text has no words (with ``respace`` it becomes empty). A null id comes after all
     others. Rows that share id and text count as one document and get the same
     result; different texts under one id are ordered by their hash. An empty table
     gives an empty result. ``frequent_anchor`` is the number of batches from which
@@ -271,12 +275,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
                .agg(F.collect_list(F.struct("variant", "start", "stop")).alias("ranges")))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema if f.name in {*others, text_column}]
                           + [T.StructField(c, T.LongType()) for c in ("n_words", "n_removed")])
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return placed.join(repeats, "dedup_id", "left").mapInArrow(_cut_rows(to_arrow_schema(schema), text_column), schema)
+    return placed.join(repeats, "dedup_id", "left").mapInArrow(_cut_rows(to_arrow_schema(schema), text_column, respace), schema)
 
 
 def passage_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words removed as repeats of 20 words or more, and the kept text's SHA-256."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return remove_repeated_passages(docs).select(
+    return remove_repeated_passages(docs, respace=True).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -43,7 +43,7 @@ def test_matches_direct_search(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(7)
     for options in ({}, {"frequent_anchor": 2, "group_rows": 10}):
         got = {r.doc_id: (r.n_words, r.n_removed, r.text)
-               for r in remove_repeated_passages(frame, **options).collect()}
+               for r in remove_repeated_passages(frame, respace=True, **options).collect()}
         assert got == brute_force(docs, 20)
 
 
@@ -53,4 +53,6 @@ def test_repeated_rows_null_ids_extra_columns_and_no_rows(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, id string, n_words int")
     got = sorted((r.id or "-", r.n_words, r.n_removed) for r in remove_repeated_passages(frame).collect())
     assert got == [("-", 30, 30), ("a", 30, 0), ("b", 30, 0), ("d", 1, 0)]
+    spaced = spark.createDataFrame([(1, " a\n b "), (2, None)], "doc_id long, text string")
+    assert sorted(r.text or "" for r in remove_repeated_passages(spaced).collect()) == ["", " a\n b "]
     assert remove_repeated_passages(frame.filter(F.lit(False))).collect() == []
