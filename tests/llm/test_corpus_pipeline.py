@@ -16,6 +16,11 @@ def test_stages_keep_columns_and_clean_documents(spark, sf0001):
         assert stage(spark, docs, sf0001).columns == docs.columns
 
 
-def test_whole_run_with_odd_rows(spark, data_root):
-    out = corpus_pipeline.run(spark, f"{data_root}/odd")
-    assert {"doc_id", "piece", "sequence_id", "offset"} <= set(out.columns) and out.count() > 100
+def test_whole_run_with_odd_rows(spark, sf0001, scratch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    odd = docs.limit(3).selectExpr("cast(null as long) as doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
+    empty = docs.limit(2).selectExpr("doc_id", "cast(null as string) as text", "lang", "source", "n_chars")
+    docs.select(odd.columns).union(odd).union(empty).union(empty).write.parquet(f"{scratch}/documents.parquet")
+    spark.read.parquet(f"{sf0001}/labels.parquet").write.parquet(f"{scratch}/labels.parquet")
+    out = corpus_pipeline.run(spark, scratch)
+    assert {"doc_id", "piece", "sequence_id", "offset"} <= set(out.columns) and out.count() > 50
