@@ -1,8 +1,8 @@
 """Groups of documents whose word shingles overlap strongly (a Jaccard similarity join).
 
 1. Documents with the same set of shingles collapse into one.
-2. Two similar sets share one of the few shingles of smallest hash (prefix filter), so only
-   sets under a common shingle meet. There, each set is a point: its shingles hashed into groups
+2. Shingles have an order, rarest first. Two similar sets share one of their first few
+   (prefix filter), so only sets under a common shingle meet. There, each set is a point: its shingles hashed into groups
    and counted. An R-tree of these points bounds overlaps by the summed minima of the counts and
    leaves the pairs that can be similar enough; they join documents into clusters.
 3. Each cluster's texts come together once, and the surviving pairs are counted exactly. A pair
@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrovia.llm.words import hash_words, mix, ngram_hashes, with_text_columns
+from ferrovia.llm.words import as_bytes, hash_words, mix, ngram_hashes, text_batches, with_text_columns
 from ferrovia.session import materialize
 from ferrovia.tables import read_table
 
-_GROUPS = 16
+_GROUPS = 32
+_RARITY_BITS = 20
 _PAGE = 64
 
 
-def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each distinct shingle, sorted; a shorter text is one shingle as a whole."""
+def shingle_sets(texts: list[bytes], size: int, distinct: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each (distinct) shingle, sorted if distinct; a shorter text is one shingle as a whole."""
     words, counts = hash_words([t.lower() for t in texts])
     ends = np.cumsum(counts)
     owner = np.repeat(np.arange(len(texts)), counts)
@@ -37,13 +38,41 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
     hashes = np.concatenate([grams[whole], *[ngram_hashes(words[ends[i] - counts[i]:ends[i]], int(counts[i]))
                                              for i in short.tolist()]])
     owner = np.concatenate([owner[:len(grams)][whole], short])
+    if not distinct:
+        return owner, hashes
     order = np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     new = np.r_[True, (np.diff(owner) != 0) | (np.diff(hashes) != 0)][:len(owner)]
     return owner[new], hashes[new]
 
 
-def _profiles(size: int, percent: int):
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur in all texts, by the leading bits of their hashes.
+
+    The table's size is fixed. It only orders shingles, so it needs no exact count of each.
+    """
+    part = 1 << 12
+
+    def count(batches):
+        total = np.zeros(1 << _RARITY_BITS, dtype=np.int64)
+        for batch in text_batches(batches):
+            hashes = shingle_sets(as_bytes(batch.column("text")), size, distinct=False)[1]
+            total += np.bincount((hashes >> np.uint64(64 - _RARITY_BITS)).astype(np.int64), minlength=len(total))
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total) // part, dtype=np.int32)),
+                                              pa.array(list(total.reshape(-1, part)))], names=["part", "counts"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.sum(rows["counts"].to_list(), axis=0)]})
+
+    table = np.zeros((1 << _RARITY_BITS) // part * part, dtype=np.int64)
+    for row in (texts.mapInArrow(count, "part int, counts array<long>")
+                .groupBy("part").applyInPandas(add, "part int, counts array<long>").toPandas().itertuples()):
+        table[row.part * part:(row.part + 1) * part] = row.counts
+    return table
+
+
+def _profiles(size: int, percent: int, rarity):
     """Set size, fingerprint, counts by group and prefix of each text."""
     def compute(texts: list[bytes]):
         owner, hashes = shingle_sets(texts, size)
@@ -56,7 +85,8 @@ def _profiles(size: int, percent: int):
         groups = np.bincount(owner * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int64),
                              minlength=len(texts) * _GROUPS).astype(np.int32)
         length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
-        prefix = hashes[np.arange(len(hashes)) - first[owner] < length[owner]].view(np.int64)
+        order = np.lexsort((hashes, rarity.value[hashes >> np.uint64(64 - _RARITY_BITS)], owner))
+        prefix = hashes[order][np.arange(len(hashes)) - first[owner] < length[owner]].view(np.int64)
         return (sizes, total(mix(hashes)), total(mix(hashes ^ np.uint64(0x5851F42D4C957F2D))),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(groups) + 1, _GROUPS, dtype=np.int32)), pa.array(groups)),
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array(prefix)))
@@ -201,8 +231,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     ``component_id`` is the smallest id reachable by links. Rows that share an id but not the text are
     judged by one of their texts where others link to them; a null id stays null and links nothing.
     """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rarity = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts.select("text"), size))
     profiles = materialize(with_text_columns(
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "text", _profiles(size, percent),
+        texts, "text", _profiles(size, percent, rarity),
         {"n_shingles": "long", "print_a": "long", "print_b": "long", "counts": "array<int>", "prefix": "array<long>"},
         keep_text=False), "profiles")
     prints = ["n_shingles", "print_a", "print_b"]
