@@ -55,7 +55,7 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(1 << _RARITY_BITS, dtype=np.int64)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=2 << 20):
             hashes = shingle_sets(as_bytes(batch.column("text")), size, distinct=False)[1]
             total += np.bincount((hashes >> np.uint64(64 - _RARITY_BITS)).astype(np.int64), minlength=len(total))
         if total.any():
@@ -202,10 +202,14 @@ def _verified(size: int, percent: int):
     """Exact components within one cluster of texts."""
     def components(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("rep")
-        owner, hashes = shingle_sets([t.encode() for t in rows["text"]], size)
+        texts = rows["text"].to_list()
+        parts = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) >> 20, prepend=-1)).tolist()
+        found = [shingle_sets([t.encode() for t in texts[a:b]], size) for a, b in zip(parts, [*parts[1:], len(texts)])]
+        owner = np.concatenate([o.astype(np.int32) + np.int32(a) for a, (o, _) in zip(parts, found)])
+        hashes = np.concatenate([h for _, h in found])
         sizes = np.bincount(owner, minlength=len(rows))
         first = np.cumsum(sizes) - sizes
-        counts = np.bincount(owner * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int64),
+        counts = np.bincount(owner * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int32),
                              minlength=len(rows) * _GROUPS).reshape(-1, _GROUPS)
         links = _Links(len(rows))
 
@@ -223,7 +227,7 @@ def _verified(size: int, percent: int):
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
-                      text_column: str = "text", group_rows: int = 200_000) -> DataFrame:
+                      text_column: str = "text", group_rows: int = 50_000) -> DataFrame:
     """Each document's number of distinct ``size``-word shingles and its component of similar documents.
 
     Two documents are linked if their shared shingles are at least ``percent`` of those of both. A text
