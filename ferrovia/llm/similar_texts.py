@@ -21,7 +21,7 @@ from ferrovia.llm.words import as_bytes, hash_words, mix, ngram_hashes, text_bat
 from ferrovia.session import materialize
 from ferrovia.tables import read_table
 
-_GROUPS = 32
+_GROUPS = 128
 _RARITY_BITS = 20
 _PAGE = 64
 
@@ -140,7 +140,7 @@ def _candidate_edges(percent: int, group_rows: int):
     """Links that can hold between sets under a common shingle, as a spanning forest."""
     def edges(rows: pd.DataFrame) -> pa.RecordBatch:
         ids, first, member = np.unique(rows["rep"].to_numpy(), return_index=True, return_inverse=True)
-        sizes, counts = rows["n_shingles"].to_numpy()[first], np.stack(rows["counts"].to_numpy()[first]).astype(np.int64)
+        sizes, counts = rows["n_shingles"].to_numpy()[first], np.stack(rows["counts"].to_numpy()[first]).astype(np.int32)
         starts = np.flatnonzero(np.diff(rows["token"].to_numpy(), prepend=~rows["token"].iloc[0]))
         lengths = np.diff(starts, append=len(rows))
         key = np.add.reduceat(mix(member.astype(np.uint64) + np.uint64(1)), starts)
