@@ -21,8 +21,10 @@ def parse_month(c) -> Column:
 def parse_iso_timestamp(c) -> Column:
     """ISO date or date-time text (UTC) to a timestamp; anything else NULL."""
     s = F.trim(_col(c))
-    date_only = F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))
-    generic = F.regexp_replace(s, "Z$", "").try_cast("timestamp")
+    date_only = F.concat(s, F.lit("T00:00:00Z")).try_cast("timestamp")
+    s = F.regexp_replace(s, r"([T ][0-9]{2}:[0-9]{2})(Z|[+-]|$)", "$1:00$2")  # a zone needs seconds before it
+    has_offset = s.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    generic = F.when(has_offset, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")
     return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_only)
             .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), generic))
 

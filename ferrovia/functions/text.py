@@ -30,4 +30,5 @@ def contains_text(name, text) -> Column:
     ``%`` in the text stands for any run of characters and ``_`` for any one
     character; accents must match exactly.
     """
-    return F.ilike(_col(name), F.concat(F.lit("%"), _col(text), F.lit("%")))
+    escaped = F.replace(_col(text), F.lit("\\"), F.lit("\\\\"))  # a backslash stands for itself
+    return F.ilike(_col(name), F.concat(F.lit("%"), escaped, F.lit("%")))

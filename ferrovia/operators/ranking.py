@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ferrovia.session import materialize
+
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -29,9 +31,10 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: Column | None,
     ``total_name``, when given, receives the grand total of the weights.
     """
     w_col = weight if weight is not None else F.lit(1)
-    ranged = (df.withColumn("_w", w_col.cast("long"))
-                .repartitionByRange(_num_ranges(df, num_ranges), *order)
-                .withColumn("_range", F.spark_partition_id()))
+    # Stored once: computed again, the ranges could get other bounds and the offsets would not fit.
+    ranged = materialize(df.withColumn("_w", w_col.cast("long"))
+                         .repartitionByRange(_num_ranges(df, num_ranges), *order)
+                         .withColumn("_range", F.spark_partition_id()), "ranges")
     per_range = ranged.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(

@@ -13,6 +13,7 @@ measured sizes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ferrovia.functions import geo, gtfs_ids
@@ -148,7 +149,7 @@ def find_direct_trips(requests: DataFrame, net: Network, limit: int = TRIP_LIMIT
     """Direct trips per request: board at a matching stop at or after the time, alight later."""
     stops = net.stops.select("stop_id", "stop_name")
     req = requests.select("request_id", "departure", "arrival",
-                          F.to_date("date").alias("departure_date"),
+                          F.col("date").try_cast("date").alias("departure_date"),
                           F.concat(F.coalesce(F.col("time"), F.lit(DEFAULT_TIME)), F.lit(":00"))
                            .alias("_after"))
     dep_stops = match_text(req.select("request_id", "departure"), "departure", stops, "stop_name") \
@@ -317,7 +318,9 @@ def search_journeys(spark: SparkSession, base_dir: str, requests: DataFrame) ->
     ctx = SearchContext(spark, base_dir)
     try:
         pois = ctx.pois.silver()
-    except Exception:
+    except AnalysisException as error:  # without the table, journeys are found all the same
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         pois = None
     return run_search(requests, ctx.network(), ctx.stations(), pois, ctx.factors())
 

@@ -51,10 +51,11 @@ def links_on_date(calls: DataFrame, stops: DataFrame, trips: DataFrame, calendar
 def daily_departures(calls: DataFrame, stops: DataFrame, trips: DataFrame,
                      calendar: DataFrame) -> DataFrame:
     """Departures per station and day: calls with a departure time other than a trip's last."""
-    sc = station_calls(calls, stops).dropDuplicates(["trip_id", "stop_sequence"])
+    sc = station_calls(calls, stops)
     last = sc.groupBy("trip_id").agg(F.max("stop_sequence").alias("_last"))
     deps = (sc.join(last, "trip_id")
               .filter(F.col("departure_time").isNotNull() & (F.col("stop_sequence") < F.col("_last")))
+              .select("uic", "trip_id", "stop_sequence").distinct()
               .join(trips.select("trip_id", "service_id"), "trip_id"))
     per_service = deps.groupBy("uic", "service_id").agg(
         F.count(F.lit(1)).alias("_deps"), F.countDistinct("trip_id").alias("_trips"))

@@ -337,6 +337,8 @@ def timetable_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
         part = (raw.select(F.lit(name).alias("load_name"), F.lit(1).alias("_r"), F.lit(0).alias("_k"))
                    .unionByName(kept.select(F.lit(name).alias("load_name"), F.lit(0).alias("_r"),
                                             F.lit(1).alias("_k"))))
+        part = part.unionByName(spark.range(1).select(  # an empty load has its row too
+            F.lit(name).alias("load_name"), F.lit(0).alias("_r"), F.lit(0).alias("_k")))
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = tagged.groupBy("load_name").agg(F.sum("_r").cast("long").alias("rows_read"),
                                              F.sum("_k").cast("long").alias("rows_kept"))

@@ -50,7 +50,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     v = F.try_parse_json(F.col("content"))
     out = docs.withColumn("_doc", v)
     # Valid JSON whose first non-blank character is "{" has an object root.
-    parsed = F.col("_doc").isNotNull() & F.ltrim(F.col("content")).startswith("{")
+    parsed = F.col("_doc").isNotNull() & F.col("content").rlike(r"^\s*\{")
     return out.withColumn("_parsed", F.coalesce(parsed, F.lit(False)))
 
 
