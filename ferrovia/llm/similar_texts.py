@@ -5,8 +5,9 @@
    (prefix filter), so only sets under a common shingle meet. There, each set is a point: its shingles hashed into groups
    and counted. An R-tree of these points bounds overlaps by the summed minima of the counts and
    leaves the pairs that can be similar enough; they join documents into clusters.
-3. Each cluster's texts come together once, and the surviving pairs are counted exactly. A pair
-   whose documents are already linked through others needs no count.
+3. Each document's shingles are compared exactly with those of one earlier document of its cluster.
+   Where all members pass, the cluster is a component. Only the texts of other clusters come
+   together, and their surviving pairs are counted until all links are known.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from ferrovia.llm.words import as_bytes, hash_words, mix, ngram_hashes, text_bat
 from ferrovia.session import materialize
 from ferrovia.tables import read_table
 
-_GROUPS = 128
+_LEAST_GROUPS = 64
+_GROUP_SHINGLES = 8
 _RARITY_BITS = 20
 _PAGE = 64
 
@@ -72,6 +74,43 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
     return table
 
 
+def _widths(sizes: np.ndarray) -> np.ndarray:
+    """Number of groups (a power of two) in which a set's shingles are counted: at most eight in each on average.
+
+    Fuller groups would let unrelated long texts look alike.
+    """
+    return 1 << np.ceil(np.log2(np.maximum(sizes / _GROUP_SHINGLES, _LEAST_GROUPS))).astype(np.int64)
+
+
+def _group_counts(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set's counts by group, one set after the other."""
+    widths = _widths(sizes)
+    place = (np.cumsum(widths) - widths)[owner] + (hashes.view(np.int64) & (widths[owner] - 1))
+    return np.minimum(np.bincount(place, minlength=int(widths.sum())), 255).astype(np.uint8)
+
+
+class _Points:
+    """The sets' counts as points. Sets of up to twice as many groups are folded to be compared with smaller ones."""
+
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
+        self.sizes, self.widths = sizes, _widths(sizes)
+        starts = np.cumsum(self.widths) - self.widths
+        self.tables = {}
+        for width in np.unique(self.widths).tolist():
+            place, parts, filled = np.zeros(len(sizes), dtype=np.int64), [], 0
+            for folds in (1, 2):
+                members = np.flatnonzero(self.widths == width * folds)
+                place[members] = filled + np.arange(len(members))
+                filled += len(members)
+                parts.append(sum(counts[starts[members][:, None] + np.arange(k * width, (k + 1) * width)].astype(np.uint16)
+                                 for k in range(folds)))
+            self.tables[width] = place, np.concatenate(parts)
+
+    def of(self, members: np.ndarray, width: int) -> np.ndarray:
+        place, table = self.tables[width]
+        return table[place[members]]
+
+
 def _profiles(size: int, percent: int, rarity):
     """Set size, fingerprint, counts by group and prefix of each text."""
     def compute(texts: list[bytes]):
@@ -82,13 +121,13 @@ def _profiles(size: int, percent: int, rarity):
         def total(values: np.ndarray) -> np.ndarray:
             return np.diff(np.r_[np.uint64(0), np.cumsum(values, dtype=np.uint64)][np.r_[first, len(values)]]).view(np.int64)
 
-        groups = np.bincount(owner * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int64),
-                             minlength=len(texts) * _GROUPS).astype(np.int32)
+        counts = _group_counts(owner, hashes, sizes)
+        ends = np.r_[0, np.cumsum(_widths(sizes))].astype(np.int32)
         length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
         order = np.lexsort((hashes, rarity.value[hashes >> np.uint64(64 - _RARITY_BITS)], owner))
         prefix = hashes[order][np.arange(len(hashes)) - first[owner] < length[owner]].view(np.int64)
         return (sizes, total(mix(hashes)), total(mix(hashes ^ np.uint64(0x5851F42D4C957F2D))),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(groups) + 1, _GROUPS, dtype=np.int32)), pa.array(groups)),
+                pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(counts)]),
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array(prefix)))
     return compute
 
@@ -109,51 +148,58 @@ class _Links:
         self.parent[max(a, b)] = min(a, b)
 
 
-def _close_pairs(counts: np.ndarray, sizes: np.ndarray, percent: int, links: _Links, members: np.ndarray, verify) -> None:
+def _close_pairs(points: _Points, percent: int, links: _Links, members: np.ndarray, verify) -> None:
     """Link all members whose overlap can be, and by ``verify`` is, large enough.
 
     The R-tree has pages of points of similar size; a page is entered if its largest counts allow a match.
     """
-    members = members[np.argsort(sizes[members], kind="stable")]
-    points, size = counts[members], sizes[members]
-    starts = np.arange(0, len(members), _PAGE)
-    high, least = np.maximum.reduceat(points, starts), size[starts]
-    roots = np.array([links.root(m) for m in members.tolist()])
-    for i, member in enumerate(members.tolist()):
-        if (roots == roots[0]).all():
-            return
-        pages = np.flatnonzero((np.minimum(high, points[i]).sum(axis=1) * (100 + percent) >= percent * (size[i] + least))
-                               & (starts + _PAGE > i + 1))
-        for page in pages.tolist():
-            others = np.arange(max(starts[page], i + 1), min(starts[page] + _PAGE, len(members)))
-            others = others[roots[others] != roots[i]]
-            bound = np.minimum(points[others], points[i]).sum(axis=1) * (100 + percent)
-            others = others[bound >= percent * (size[i] + size[others])]
-            if len(others):
-                others = others[verify(member, members[others])]
-                for j in np.unique(roots[others]).tolist():
-                    links.join(roots[i], j)
-                    roots[roots == j] = roots[i]
+    members = members[np.argsort(points.sizes[members], kind="stable")]
+    widths = points.widths[members]
+    for width in np.unique(widths).tolist():
+        near = members[(widths == width) | (widths == 2 * width)]
+        counts, size = points.of(near, width), points.sizes[near]
+        starts = np.arange(0, len(near), _PAGE)
+        high, least = np.maximum.reduceat(counts, starts), size[starts]
+        roots = np.array([links.root(m) for m in near.tolist()])
+        for i, member in enumerate(near[:int((widths == width).sum())].tolist()):
+            if (roots == roots[0]).all():
+                break
+            pages = np.flatnonzero((np.minimum(high, counts[i]).sum(axis=1) * (100 + percent) >= percent * (size[i] + least))
+                                   & (starts + _PAGE > i + 1))
+            for page in pages.tolist():
+                others = np.arange(max(starts[page], i + 1), min(starts[page] + _PAGE, len(near)))
+                others = others[roots[others] != roots[i]]
+                bound = np.minimum(counts[others], counts[i]).sum(axis=1) * (100 + percent)
+                others = others[bound >= percent * (size[i] + size[others])]
+                if len(others):
+                    others = others[verify(member, near[others])]
+                    for j in np.unique(roots[others]).tolist():
+                        links.join(roots[i], j)
+                        roots[roots == j] = roots[i]
 
 
 def _candidate_edges(percent: int, group_rows: int):
     """Links that can hold between sets under a common shingle, as a spanning forest."""
     def edges(rows: pd.DataFrame) -> pa.RecordBatch:
         ids, first, member = np.unique(rows["rep"].to_numpy(), return_index=True, return_inverse=True)
-        sizes, counts = rows["n_shingles"].to_numpy()[first], np.stack(rows["counts"].to_numpy()[first]).astype(np.int32)
+        sizes = rows["n_shingles"].to_numpy()[first]
+        points = _Points(np.frombuffer(b"".join(rows["counts"].iloc[first]), dtype=np.uint8), sizes)
         starts = np.flatnonzero(np.diff(rows["token"].to_numpy(), prepend=~rows["token"].iloc[0]))
         lengths = np.diff(starts, append=len(rows))
-        key = np.add.reduceat(mix(member.astype(np.uint64) + np.uint64(1)), starts)
-        _, distinct = np.unique(key, return_index=True)  # copies share many shingles: each group of members once
         links = _Links(len(ids))
-        pairs = distinct[lengths[distinct] == 2]
-        a, b = member[starts[pairs]], member[starts[pairs] + 1]
-        close = np.minimum(counts[a], counts[b]).sum(axis=1) * (100 + percent) >= percent * (sizes[a] + sizes[b])
-        for i, j in zip(a[close].tolist(), b[close].tolist()):
-            links.join(i, j)
-        for g in distinct[lengths[distinct] > 2].tolist():
-            _close_pairs(counts, sizes, percent, links, member[starts[g]:starts[g] + lengths[g]],
-                         lambda _, others: slice(None))
+        pairs = starts[lengths == 2]
+        a, b = member[pairs], member[pairs + 1]
+        width = np.minimum(points.widths[a], points.widths[b])
+        for w in np.unique(width).tolist():
+            i, j = a[width == w], b[width == w]
+            alike = np.maximum(points.widths[i], points.widths[j]) <= 2 * w
+            i, j = i[alike], j[alike]
+            close = (np.minimum(points.of(i, w), points.of(j, w)).sum(axis=1) * (100 + percent)
+                     >= percent * (sizes[i] + sizes[j]))
+            for x, y in zip(i[close].tolist(), j[close].tolist()):
+                links.join(x, y)
+        for g in np.flatnonzero(lengths > 2).tolist():
+            _close_pairs(points, percent, links, member[starts[g]:starts[g] + lengths[g]], lambda _, others: slice(None))
         roots = np.array([links.root(i) for i in range(len(ids))], dtype=np.int64)
         linked = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], names=["a", "b"])
@@ -198,6 +244,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
+def _compared(size: int, percent: int):
+    """Whether each row's two texts are similar. Rows with the same earlier text follow each other."""
+    def compare(batches):
+        for batch in text_batches(batches, limit=2 << 20):
+            earlier, first, other = np.unique(batch.column("earlier").to_numpy(), return_index=True, return_inverse=True)
+            owner, hashes = shingle_sets(as_bytes(batch.column("text"))
+                                         + as_bytes(batch.column("earlier_text").take(pa.array(first))), size)
+            sets = np.split(hashes, np.searchsorted(owner, np.arange(1, batch.num_rows + len(earlier))))
+            shared = [len(np.intersect1d(sets[i], sets[batch.num_rows + j], assume_unique=True)) * (100 + percent)
+                      >= percent * (len(sets[i]) + len(sets[batch.num_rows + j])) for i, j in enumerate(other.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("earlier"), pa.array(shared, pa.bool_())],
+                                             names=["rep", "earlier", "linked"])
+    return compare
+
+
 def _verified(size: int, percent: int):
     """Exact components within one cluster of texts."""
     def components(rows: pd.DataFrame) -> pd.DataFrame:
@@ -209,8 +270,7 @@ def _verified(size: int, percent: int):
         hashes = np.concatenate([h for _, h in found])
         sizes = np.bincount(owner, minlength=len(rows))
         first = np.cumsum(sizes) - sizes
-        counts = np.bincount(owner * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int32),
-                             minlength=len(rows) * _GROUPS).reshape(-1, _GROUPS)
+        points = _Points(_group_counts(owner, hashes, sizes), sizes)
         links = _Links(len(rows))
 
         def similar(member: int, others: np.ndarray) -> np.ndarray:
@@ -220,8 +280,11 @@ def _verified(size: int, percent: int):
             shared = np.add.reduceat((own[place] == found).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
             return shared * (100 + percent) >= percent * (sizes[member] + sizes[others])
 
-        _close_pairs(counts, sizes, percent, links, np.arange(len(rows)), similar)
         ids = rows["rep"].to_numpy()
+        known = np.flatnonzero(rows["linked"].to_numpy())
+        for i, j in zip(known.tolist(), np.searchsorted(ids, rows["earlier"].to_numpy()[known].astype(np.int64)).tolist()):
+            links.join(i, j)
+        _close_pairs(points, percent, links, np.arange(len(rows)), similar)
         return pd.DataFrame({"rep": ids, "component_id": ids[[links.root(i) for i in range(len(ids))]]})
     return components
 
@@ -239,22 +302,34 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     rarity = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts.select("text"), size))
     profiles = materialize(with_text_columns(
         texts, "text", _profiles(size, percent, rarity),
-        {"n_shingles": "long", "print_a": "long", "print_b": "long", "counts": "array<int>", "prefix": "array<long>"},
+        {"n_shingles": "long", "print_a": "long", "print_b": "long", "counts": "binary", "prefix": "array<long>"},
         keep_text=False), "profiles")
     prints = ["n_shingles", "print_a", "print_b"]
     sets = (profiles.filter("n_shingles > 0 and id is not null").groupBy(*prints)
             .agg(F.min("id").alias("rep")))
     distinct = materialize(profiles.join(sets, prints).filter("id = rep")
                            .select("rep", "n_shingles", "counts", "prefix").dropDuplicates(["rep"]), "sets")
-    shared = (distinct.select("rep", F.explode("prefix").alias("token"))
-              .withColumn("uses", F.count("*").over(Window.partitionBy("token"))).filter("uses > 1").drop("uses"))
+    # Shingles with the same members count as one: near copies share many.
+    same = Window.partitionBy("shingle")
+    shared = (distinct.select("rep", F.explode("prefix").alias("shingle"))
+              .select("rep", F.count("*").over(same).alias("uses"), F.bit_xor(F.xxhash64("rep")).over(same).alias("token"))
+              .filter("uses > 1").select("rep", "token"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = (shared.join(distinct.drop("prefix"), "rep").repartition(partitions, "token")
-             .sortWithinPartitions("token", "rep").mapInArrow(_candidate_edges(percent, group_rows), "a long, b long"))
+    edges = materialize(shared.repartition(partitions, "rep").distinct().join(distinct.drop("prefix"), "rep")
+                        .repartition(partitions, "token").sortWithinPartitions("token", "rep")
+                        .mapInArrow(_candidate_edges(percent, group_rows), "a long, b long"), "candidates")
     clusters = connected_components(edges).withColumnRenamed("id", "rep")
     texts = docs.select(F.col(id_column).cast("long").alias("rep"), F.col(text_column).alias("text"))
-    exact = (texts.filter("text is not null").join(clusters, "rep").dropDuplicates(["rep"])
-             .groupBy("component").applyInPandas(_verified(size, percent), "rep long, component_id long"))
+    members = materialize(texts.filter("text is not null").join(clusters, "rep").dropDuplicates(["rep"]), "members")
+    pairs = (edges.groupBy(F.col("a").alias("rep")).agg(F.min("b").alias("earlier")).join(members, "rep")
+             .join(members.select(F.col("rep").alias("earlier"), F.col("text").alias("earlier_text")), "earlier"))
+    compared = materialize(pairs.select("rep", "earlier", "text", "earlier_text")
+                           .mapInArrow(_compared(size, percent), "rep long, earlier long, linked boolean"), "compared")
+    judged = clusters.join(compared, "rep", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    unclear = judged.filter("not linked and rep <> component").select("component").distinct()
+    exact = (judged.join(unclear, "component", "left_anti").select("rep", F.col("component").alias("component_id"))
+             .union(judged.join(unclear, "component", "left_semi").join(members.select("rep", "text"), "rep")
+                    .groupBy("component").applyInPandas(_verified(size, percent), "rep long, component_id long")))
     return (profiles.select("id", *prints).join(sets, prints, "left").join(exact, "rep", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "rep", "id")).alias("component_id")))
