@@ -42,3 +42,10 @@ def parse_gtfs_date(c) -> Column:
     return (F.when(s.isNull(), F.lit(None).cast("date"))
              .when(parsed.isNotNull(), parsed)
              .otherwise(F.raise_error(F.concat(F.lit("not a YYYYMMDD date: "), s)).cast("date")))
+
+
+def service_seconds(c) -> Column:
+    """``H:MM:SS`` as seconds from midnight (hours may pass 24); anything else NULL."""
+    s = _col(c)
+    part = [F.regexp_extract(s, r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$", i).try_cast("long") for i in (1, 2, 3)]
+    return part[0] * 3600 + part[1] * 60 + part[2]

@@ -147,7 +147,7 @@ def top_carbon_savings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ridership_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sum_ridership_by_region(ScoreTables(spark, base_dir).scores())
+    return sum_ridership_by_region(ScoreTables(spark, base_dir).figures())
 
 
 def punctuality_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def punctuality_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accessibility_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summarize_accessibility(ScoreTables(spark, base_dir).scores())
+    return summarize_accessibility(ScoreTables(spark, base_dir).figures())
 
 
 def carbon_summary(spark: SparkSession, base_dir: str) -> DataFrame:

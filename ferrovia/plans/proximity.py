@@ -110,6 +110,14 @@ class ProximityTables:
     def counts(self, pairs: DataFrame | None = None) -> DataFrame:
         return count_pois_by_radius(pairs if pairs is not None else self.pairs(), self.families())
 
+    def counts_within(self, dim: DataFrame, radius_km: int) -> DataFrame:
+        """The counts of one radius, from the pairs within that radius only.
+
+        The radius is tested on the distance rounded to metres, so the search goes a metre further.
+        """
+        pairs = build_proximity(dim, self.pois.silver(), radii=(radius_km,), max_radius_km=radius_km + 0.001)
+        return count_pois_by_radius(pairs, self.families(), radii=(radius_km,))
+
     def family_counts(self, pairs: DataFrame | None = None) -> DataFrame:
         return count_pois_by_family(pairs if pairs is not None else self.pairs(), self.families())
 
@@ -130,4 +138,4 @@ def poi_family_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def relative_poi_density(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = ProximityTables(spark, base_dir)
     dim = tables.stations.dimension()
-    return relative_density(dim, tables.counts(tables.pairs(dim)))
+    return relative_density(dim, tables.counts_within(dim, 5))

@@ -17,7 +17,7 @@ from ferrovia.functions.text import normalize_place_name
 from ferrovia.operators.ranking import percentile_ranks
 from ferrovia.session import materialize
 from ferrovia.plans.proximity import ProximityTables, relative_density
-from ferrovia.plans.stations import StationTables, prefix_match
+from ferrovia.plans.stations import StationTables, build_peak_ridership, prefix_match
 
 # Weights of the sub-scores.
 TOURISM_WEIGHTS = {"nb_poi_relatif": 0.3, "nb_familles": 0.7}
@@ -156,17 +156,25 @@ class ScoreTables:
             self.stations.regions().select("uic", "region_admin"), "uic", "left")
         return assign_punctuality(stations, regional_means(self.stations.fact_punctuality()))
 
+    def figures(self) -> DataFrame:
+        """Place, region, ridership and accessibility of each station: what needs no points of interest."""
+        st = self.stations
+        dim = materialize(st.dimension())
+        return (dim.select("gare_key", "uic", "nom_gare", "latitude", "longitude")
+                   .join(st.regions().select("uic", "region_admin"), "uic", "left")
+                   .join(build_peak_ridership(dim, st.fact_ridership(dim)).drop("uic"), "gare_key")
+                   .join(st.fact_accessibility(dim).select("gare_key", "total_pmr_cumul", "places_velo"), "gare_key"))
+
     def scores(self) -> DataFrame:
         st = self.stations
         dim = materialize(st.dimension())
-        counts = self.proximity.counts(materialize(self.proximity.pairs(dim)))
-        from ferrovia.plans.stations import build_peak_ridership
+        counts = materialize(self.proximity.counts_within(dim, 5))
         peak = build_peak_ridership(dim, st.fact_ridership(dim))
         return build_station_scores(dim, st.regions(), relative_density(dim, counts), counts, peak,
                                     st.fact_accessibility(dim), self.punctuality(dim))
 
     def pairs(self, scores: DataFrame | None = None) -> DataFrame:
-        return build_pair_carbon(scores if scores is not None else self.scores())
+        return build_pair_carbon(scores if scores is not None else self.figures())
 
 
 # -------------------------------------------------------------------- jobs

@@ -36,6 +36,9 @@ dim AS (
   SELECT ps.uic, ps.nom_gare, ps.trigramme, ps.segment_drg,
          COALESCE(ps.latitude, lst.lat) AS latitude, COALESCE(ps.longitude, lst.lon) AS longitude,
          COALESCE(lst.commune, '') AS commune, COALESCE(lst.departemen, '') AS departement,
-         plat.gtfs_stop_id, CAST(0 AS INTEGER) AS places_velo
-  FROM ps LEFT JOIN lst ON ps.uic = lst.uic LEFT JOIN plat ON ps.uic = plat.uic)
+         plat.gtfs_stop_id, COALESCE(bikes.places, 0) AS places_velo
+  FROM ps LEFT JOIN lst ON ps.uic = lst.uic LEFT JOIN plat ON ps.uic = plat.uic
+       LEFT JOIN (SELECT upper(trim(code_gare)) AS trigramme,
+                         CAST(max(TRY_CAST(trim(nombre_de_places_decembre_2024) AS DOUBLE)) AS INTEGER) AS places
+                  FROM station_bike_parking GROUP BY ALL) bikes ON ps.trigramme = bikes.trigramme)
 SELECT row_number() OVER (ORDER BY uic NULLS LAST) AS gare_key, * FROM dim

@@ -8,6 +8,7 @@ drifting quality, so every numeric read goes through the lenient casts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -135,20 +136,23 @@ def resolve_station_regions(spark: SparkSession, stations: DataFrame) -> DataFra
 
 
 # ---------------------------------------------------------- station dimension
-def build_station_dimension(passenger: DataFrame, listing: DataFrame, stops: DataFrame) -> DataFrame:
+def build_station_dimension(passenger: DataFrame, listing: DataFrame, stops: DataFrame,
+                            bikes: DataFrame) -> DataFrame:
     lst = listing.select("uic", F.col("latitude").alias("_l_lat"), F.col("longitude").alias("_l_lon"),
                          F.col("commune").alias("_l_commune"), F.col("departement").alias("_l_dept"))
     platform = (stops.filter(F.col("uic_from_parent").isNotNull())
                      .groupBy(F.col("uic_from_parent").alias("uic"))
                      .agg(F.min("stop_id").alias("gtfs_stop_id")))
-    joined = passenger.join(lst, "uic", "left").join(platform, "uic", "left")
+    places = bikes.select("trigramme", F.col("places_dec_2024").alias("_places"))
+    joined = (passenger.join(lst, "uic", "left").join(platform, "uic", "left")
+                       .join(places, "trigramme", "left"))
     dim = joined.select(
         "uic", "nom_gare", "trigramme", "segment_drg",
         F.coalesce("latitude", "_l_lat").alias("latitude"),
         F.coalesce("longitude", "_l_lon").alias("longitude"),
         F.coalesce("_l_commune", F.lit("")).alias("commune"),
         F.coalesce("_l_dept", F.lit("")).alias("departement"),
-        "gtfs_stop_id", F.lit(0).cast("int").alias("places_velo"))
+        "gtfs_stop_id", F.coalesce("_places", F.lit(0)).cast("int").alias("places_velo"))
     return sequence_key(dim, [F.col("uic").asc_nulls_last()], "gare_key")
 
 
@@ -210,6 +214,9 @@ def build_time_dimension(spark: SparkSession, years: Sequence[int] = RIDERSHIP_Y
 
 
 # ---------------------------------------- auxiliary station-side lookups
+LINE_LOOKUPS = ("REGION", "STATUT", "TYPE_LIGNE", "CATLIG", "LIB_LIGNE")
+
+
 def clean_bike_parking(raw: DataFrame) -> DataFrame:
     """Bike places per trigram: the first two count headers are June and December 2024."""
     lowered = resolve_columns(raw, [(("code", "gare"), "trigramme")])
@@ -249,9 +256,10 @@ def build_line_dimension(region: DataFrame, status: DataFrame, kind: DataFrame,
 
 
 def clean_opening_hours(raw: DataFrame) -> DataFrame:
+    """Lower-cased headers and a padded UIC; rows published twice count once."""
     lowered = raw.toDF(*[c.lower() for c in raw.columns])
     uic_col = next(c for c in lowered.columns if "uic" in c)
-    return lowered.withColumn("uic", pad_uic(F.col(uic_col)))
+    return lowered.withColumn("uic", pad_uic(F.col(uic_col), trim=True)).distinct()
 
 
 # ----------------------------------------------------------------- table set
@@ -287,8 +295,16 @@ class StationTables:
         from ferrovia.plans.timetable import lenient_stops
         return lenient_stops(self.raw("gtfs_stops"))
 
+    def bikes(self) -> DataFrame:
+        return clean_bike_parking(self.raw("station_bike_parking"))
+
+    def line_lookup(self, name: str) -> DataFrame:
+        """One of the published line lookups: ``code_ligne`` and a column named like the lookup."""
+        rows = self.raw("line_lookups").filter(F.col("LOOKUP") == name)
+        return clean_line_attribute(rows.withColumnRenamed("VALEUR", name), name, by_region=name == "REGION")
+
     def dimension(self) -> DataFrame:
-        return build_station_dimension(self.passenger(), self.listing(), self.lenient_stops())
+        return build_station_dimension(self.passenger(), self.listing(), self.lenient_stops(), self.bikes())
 
     def regions(self) -> DataFrame:
         return resolve_station_regions(self.spark, self.listing())
@@ -357,3 +373,27 @@ def peak_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_gtfs_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = StationTables(spark, base_dir)
     return unmatched_platform_codes(tables.lenient_stops(), tables.dimension())
+
+
+def bike_parking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bike places per station trigram; of repeated counts the largest December figure stays."""
+    return StationTables(spark, base_dir).bikes()
+
+
+def line_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All line lookups as ``attribute, code_ligne, value``: one value per line, or several for regions."""
+    tables = StationTables(spark, base_dir)
+    parts = [tables.line_lookup(name).select(F.lit(name.lower()).alias("attribute"), "code_ligne",
+                                             F.col(name.lower()).alias("value")) for name in LINE_LOOKUPS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dim_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line with its regions, status, type, category and name, keyed from 1."""
+    tables = StationTables(spark, base_dir)
+    return build_line_dimension(*[tables.line_lookup(name) for name in LINE_LOOKUPS])
+
+
+def opening_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening hours per station and weekday."""
+    return clean_opening_hours(read_table(spark, base_dir, "station_opening_hours"))

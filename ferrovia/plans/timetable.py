@@ -262,7 +262,24 @@ class Timetable:
         return build_gold_trips(paths, build_transport_modes(self.path_trips(), self.stop_times()))
 
 
+def agencies(wide: DataFrame) -> DataFrame:
+    """One row per agency of a denormalised feed, with the value most of its rows give for each column.
+
+    Spelling drifts from row to row; missing values do not count, and of equally frequent ones the smallest wins.
+    """
+    rows = wide.select(F.trim("agency_id").alias("agency_id"), F.trim("agency_name").alias("agency_name"),
+                       F.trim("agency_url").alias("agency_url"), F.trim("agency_timezone").alias("agency_timezone"),
+                       F.lower(F.trim("agency_lang")).alias("agency_lang"))
+    rows = rows.filter(F.col("agency_id") != "")
+    return rows.groupBy("agency_id").agg(*[F.mode(F.nullif(F.col(c), F.lit("")), True).alias(c) for c in rows.columns[1:]])
+
+
 # --------------------------------------------------------------- the jobs
+def wide_agencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agencies of the one-table feed."""
+    return agencies(read_table(spark, base_dir, "gtfs_full"))
+
+
 def silver_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed stops with a point geometry."""
     return Timetable(spark, base_dir).stops()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from ferrovia.operators.columns import align_columns, missing_references, resolve_columns, union_keys
-from ferrovia.plans.stations import (build_line_dimension, build_time_dimension, clean_bike_parking,
-                                     clean_line_attribute, clean_opening_hours)
+from ferrovia.plans.stations import (bike_parking, build_line_dimension, build_time_dimension, clean_bike_parking,
+                                     clean_line_attribute, clean_opening_hours, dim_line, dim_station,
+                                     line_attributes, opening_hours)
+from ferrovia.plans.timetable import agencies, wide_agencies
 
 
 def test_bike_parking(spark):
@@ -51,3 +53,27 @@ def test_column_helpers(spark):
     b = spark.createDataFrame([("2",), ("1",)], "k string")
     assert {r.k for r in union_keys([a, b], "k").collect()} == {"1", "2"}
     assert [r.k for r in missing_references(b, a, "k").collect()] == ["2"]
+
+
+def test_published_lookups(spark, sf001):
+    bikes = {r.trigramme: r.places_dec_2024 for r in bike_parking(spark, sf001).collect()}
+    stations = dim_station(spark, sf001).collect()
+    assert sum(r.places_velo for r in stations) > 0
+    assert all(r.places_velo == bikes.get(r.trigramme, 0) for r in stations if r.trigramme)
+    lines = dim_line(spark, sf001).collect()
+    values = line_attributes(spark, sf001).collect()
+    assert {r.code_ligne for r in lines} == {r.code_ligne for r in values} and len(lines) == len({r.code_ligne for r in lines})
+    single = [(r.attribute, r.code_ligne) for r in values if r.attribute != "region"]
+    assert len(single) == len(set(single))
+    hours = opening_hours(spark, sf001).collect()
+    assert len(hours) == len(set(hours)) and all(len(r.uic) == 8 for r in hours if r.uic)
+
+
+def test_agencies_take_the_usual_spelling(spark, sf001):
+    # Made-up agency rows with drifting spelling.
+    rows = [("1", "Trains", "u", "Z", "fr"), ("1", "TRAINS", None, "Z", "FR"), ("1", "Trains ", "u", "Z", "fr"),
+            ("1", None, "u", "Z", "fr"), (None, None, None, None, None), ("2", "", None, "Z", "fr")]
+    wide = spark.createDataFrame(rows, "agency_id string, agency_name string, agency_url string, agency_timezone string, "
+                                       "agency_lang string")
+    assert sorted(map(tuple, agencies(wide).collect())) == [("1", "Trains", "u", "Z", "fr"), ("2", None, None, "Z", "fr")]
+    assert wide_agencies(spark, sf001).count() > 3

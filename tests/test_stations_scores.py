@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from ferrovia.plans.dashboard import accessibility_summary, carbon_summary, ridership_by_region
+from ferrovia.plans.poi import PoiTables
 from ferrovia.plans.proximity import relative_density
-from ferrovia.plans.scoring import assign_punctuality, build_pair_carbon, regional_means
+from ferrovia.plans.scoring import (ScoreTables, assign_punctuality, build_pair_carbon, regional_means,
+                                    station_scores)
 from ferrovia.plans.stations import resolve_station_regions
 
 
@@ -52,3 +55,17 @@ def test_pair_carbon_100km_and_short_pairs(spark):
     assert (r.distance_vol_km, r.distance_rail_km, r.co2_train_kg, r.co2_voiture_kg, r.co2_avion_kg,
             r.co2_evite_voiture_kg, r.co2_evite_avion_kg, r.equiv_arbres) == \
         (100.0, 120.0, 0.72, 23.16, 27.6, 22.44, 26.88, 0.9)
+
+
+def test_region_and_carbon_figures_need_no_pois(spark, sf001, monkeypatch):
+    columns = ["gare_key", "uic", "region_admin", "latitude", "longitude", "voyageurs", "total_pmr_cumul", "places_velo"]
+    scores = sorted(map(tuple, station_scores(spark, sf001).select(*columns).collect()))
+
+    def refuse(*args):
+        raise AssertionError("points of interest were read")
+
+    monkeypatch.setattr(PoiTables, "documents", refuse)
+    figures = ScoreTables(spark, sf001).figures()
+    assert sorted(map(tuple, figures.select(*columns).collect())) == scores
+    assert ridership_by_region(spark, sf001).count() > 0 and accessibility_summary(spark, sf001).first().total_velo > 0
+    assert carbon_summary(spark, sf001).first().nb_trajets > 0
