@@ -8,7 +8,8 @@ prefixes so that each fits in memory:
    it. Equal windows have equal anchors, so only windows around an anchor that
    occurs more than once in the corpus can repeat; anchors are one word in seven.
 2. Those windows go to the group of their prefix: the anchor, or for very
-   frequent anchors the window's whole length. Before that, a task settles the
+   frequent anchors the window's whole length. Which anchors are frequent is counted
+   once for all documents, so equal windows meet. Before that, a task settles the
    repeats among its own documents and passes on only the first of each, so a
    passage copied into a third of all documents sends one row per batch.
 3. A group's suffixes are named level by level (1, 2, 4, ... words deep). A node
@@ -264,10 +265,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
         F.col(text_column).alias("dedup_text"), *others).repartition(partitions, "dedup_id")
 
     anchors = placed.mapInArrow(_anchor_rows(window, gram), "anchor long, id long, spread short, times short")
-    suspects = (anchors.withColumn("seen", F.sum("times").over(Window.partitionBy("anchor", "spread")))
-                .filter("seen > 1").groupBy(F.col("id").alias("dedup_id"))
+    seen = anchors.withColumn("seen", F.sum("times").over(Window.partitionBy("anchor", "spread")))
+    frequent = seen.filter(F.col("seen") >= frequent_anchor).groupBy("anchor").agg(F.min("id").alias("frequent_in"))
+    suspects = (seen.filter("seen > 1").join(frequent, "anchor", "left").groupBy(F.col("id").alias("dedup_id"))
                 .agg(F.collect_set("anchor").alias("suspects"),
-                     F.collect_set(F.when(F.col("seen") >= frequent_anchor, F.col("anchor"))).alias("frequent")))
+                     F.collect_set(F.when(F.col("frequent_in").isNotNull(), F.col("anchor"))).alias("frequent")))
     runs = placed.join(suspects, "dedup_id").mapInArrow(_suspect_runs(window, gram), _RUN)
     repeats = (runs.repartition(partitions, "prefix").sortWithinPartitions("prefix")
                .mapInArrow(_repeat_rows(window, group_rows), _RANGE)

@@ -47,6 +47,21 @@ def test_matches_direct_search(spark):
         assert got == brute_force(docs, 20)
 
 
+def test_frequent_passages_with_many_batches_in_a_partition(spark):
+    docs = made_up_documents(random.Random(6))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, 4)
+    try:
+        for frequent_anchor in (6, 12, 24):
+            got = {r.doc_id: (r.n_words, r.n_removed, r.text)
+                   for r in remove_repeated_passages(frame, respace=True, frequent_anchor=frequent_anchor).collect()}
+            assert got == brute_force(docs, 20)
+    finally:
+        spark.conf.set(rows, before)
+
+
 def test_repeated_rows_null_ids_extra_columns_and_no_rows(spark):
     text = " ".join(f"x{i}" for i in range(30))
     rows = [(1, text, "a", 5), (1, text, "b", 6), (None, text, None, 7), (2, "short", "d", 8)]
