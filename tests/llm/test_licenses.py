@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 from ferrovia.llm.licenses import NOTICES, PHRASES, find_licenses
 
@@ -17,8 +18,11 @@ def direct(text: str | None) -> tuple:
         at = [i for i in range(len(own)) if own[i:i + len(parts)] == parts]
         starts += at
         labels |= {label} if at else set()
-    noticed = {label for notice, label in NOTICES.items() for line in (text or "").split("\n")
-               if len(set(words(line)) & set(notice.split())) >= 0.8 * len(set(notice.split())) - 1e-9}
+    ends = list(accumulate(len(words(line)) for line in (text or "").split("\n")))
+    longest = max(len(notice.split()) for notice in NOTICES)
+    blocks = {frozenset(own[a:b + longest]) for a, b in zip([0, *ends], ends)}
+    noticed = {label for notice, label in NOTICES.items() for block in blocks
+               if len(block & set(notice.split())) >= 0.8 * len(set(notice.split())) - 1e-9}
     return (len(own), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(labels)), ",".join(sorted(labels | noticed)))
 
@@ -38,3 +42,12 @@ def test_matches_direct_search(spark, sf001):
         ((i, other, *direct(t)) for i, t, other in rows), key=key)
     assert all(0 <= r.score <= 1 and (r.score > 0) == (r.labels != "") for r in got)
     assert find_licenses(docs.filter("doc_id = -1")).collect() == []
+
+
+def test_wrapped_notices(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+             " * Permission is hereby granted, free of\n * charge, to any person\n *\n * obtaining a copy of this software",
+             "Redistribution and use\n" + "in other words\n" * 20 + "with or without modification are permitted"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
+    assert got == {0: ("bsd", 1.0), 1: ("mit", 1.0), 2: ("", 0.0)}
