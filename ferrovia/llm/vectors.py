@@ -195,7 +195,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best integer inner products of every 50th embedding, in steps of 1/256."""
-    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).select(
+    # Whole numbers have no NaN or infinity, so such vectors go before the rounding.
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).filter(usable("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
-    return exact_top_by_pivots(
-        vectors.filter(usable("vector")), vectors.filter("vec_id % 50 = 0"), 5)
+    return exact_top_by_pivots(vectors, vectors.filter("vec_id % 50 = 0"), 5)

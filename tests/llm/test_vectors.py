@@ -56,3 +56,11 @@ def test_odd_vectors_ties_and_blocks(spark, search):
     few = search(frame.filter("vec_id < 3"), frame.filter("vec_id = 0"), k=4)
     assert few.count() == 2
     assert search(frame.filter(F.lit(False)), frame, k=4).collect() == []
+
+
+def test_stored_vectors_with_non_finite_components_take_no_part(spark, scratch):
+    rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [float("nan"), 9.0]), (3, [float("inf"), 1.0]),
+            (4, [0.25, 0.0]), (50, [float("-inf"), 1.0]), (100, [float("nan"), 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    got = vectors.exact_neighbours(spark, scratch).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [(0, 1, 1, 49152), (0, 2, 4, 16384)]
