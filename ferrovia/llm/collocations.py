@@ -39,6 +39,7 @@ def _phrase_counter(scan: int, shards: int, reached: list[np.ndarray]) -> Callab
     ``reached[k]`` has for each slot of phrases of ``k + 1`` words the scan from which on it counts as frequent.
     """
     shift = np.uint64(64 - int(np.log2(len(reached[0]))))
+    space = pa.scalar(" ", pa.large_string())
 
     def result(length: int, lang: pa.Array, phrase: pa.Array, slot: np.ndarray, born: np.ndarray, n: np.ndarray):
         return pa.RecordBatch.from_arrays(
@@ -77,17 +78,28 @@ def _phrase_counter(scan: int, shards: int, reached: list[np.ndarray]) -> Callab
             at = active[first]
             phrase = words.take(pa.array(at))
             for k in range(1, length):
-                phrase = pc.binary_join_element_wise(phrase, words.take(pa.array(at + k)), pa.scalar(" ", pa.large_string()))
-            yield result(length, langs.dictionary.take(pa.array(lang[at])), phrase.cast(pa.string()), keys[at] >> shift, born[at], n)
+                phrase = pc.binary_join_element_wise(phrase, words.take(pa.array(at + k)), space)
+            yield result(length, langs.dictionary.take(pa.array(lang[at])), phrase.cast(pa.string()),
+                         keys[at] >> shift, born[at], n)
             if len(keys) < 2:
                 return
 
     return count
 
 
+def _counting_task(scan: int, shards: int, slots: int, packed: list[bytes]) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = [np.frombuffer(pa.decompress(p, slots, "zstd"), dtype=np.uint8) for p in packed]
+        count = _phrase_counter(scan, shards, reached)
+        for batch in text_batches(batches):
+            yield from count(batch)
+
+    return rows
+
+
 def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 3,
                   slots: int = 1 << 23) -> DataFrame:
-    """Exact numbers of occurrences of all phrases of up to ``longest`` words that occur ``threshold`` times in a language.
+    """Exact numbers of occurrences of all phrases of up to ``longest`` words with ``threshold`` of them in a language.
 
     Takes columns ``lang`` and ``text`` and returns length, lang, phrase and n; the row of length 0 has the number
     of words of a language. ``slots`` (a power of two) is the size of the tables that say which phrases are
@@ -105,13 +117,8 @@ def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
     for scan in range(shards * longest):
         if scan >= shards and not any(((r < _NEVER) & (r > scan - shards)).any() for r in reached):
             break  # every phrase has been through a full cycle
-        count = _phrase_counter(scan, shards, reached)
-
-        def rows(batches: Iterator[pa.RecordBatch], count: Callable = count) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
-                yield from count(batch)
-
-        found = texts.filter(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(rows, _COUNTS)
+        counted = _counting_task(scan, shards, slots, [pa.compress(r, "zstd", asbytes=True) for r in reached])
+        found = texts.filter(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(counted, _COUNTS)
         complete = F.col("born") <= scan + 1 - shards
         counts = materialize(
             (found if counts is None else counts.unionByName(found))
@@ -144,14 +151,15 @@ def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, to
     """
     counts = count_phrases(docs, threshold, longest, shards, slots)
     totals = counts.filter("length = 0").select("lang", "n")
-    phrases = counts.filter("length > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
+    phrases = (counts.filter("length > 1")
+               .select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words")))
 
     def part(begin, size):
         return F.array_join(F.slice("words", begin, size), " ")
 
     inner = (phrases.filter(F.size("words") > 2)
              .select("lang", "a", "words", F.explode(F.sequence(F.lit(2), F.size("words") - 1)).alias("size"))
-             .select("lang", "a", "words", "size", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)).alias("at"))
+             .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)))
              .groupBy("lang", part(F.col("at"), F.col("size")).alias("phrase")).agg(F.max("a").alias("longer")))
     kept = (phrases.join(inner, ["lang", "phrase"], "left")
             .filter(F.coalesce(100 * F.col("longer") < cover_percent * F.col("a"), F.lit(True))).drop("longer"))
@@ -167,9 +175,10 @@ def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, to
               .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*best)
-    ranked = (scored.withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= top)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).filter(F.col("rank") <= top))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    near = scored.withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")
+    ranked = near.withColumn("rank", rank).filter(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
