@@ -30,114 +30,131 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_WORDS = bytes.maketrans(_LOWER[0] + _PIECE_ENDS + b"\t", _LOWER[1] + b"\n" * len(_PIECE_ENDS) + b" ")
 _NEVER = 255
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "length int, lang string, phrase string, slot int, born int, n long"
+_BIG = pa.large_string()
 
 
-def _phrase_counter(scan: int, shards: int, reached: list[np.ndarray]) -> Callable:
-    """Counts of all phrases that take part in a scan, for batches of texts.
+class _Phrases:
+    """All phrases of a batch of texts, as 64-bit keys of language and words, one for each place."""
 
-    ``reached[k]`` has for each slot of phrases of ``k + 1`` words the scan from which on it counts as frequent.
-    """
-    shift = np.uint64(64 - int(np.log2(len(reached[0]))))
-    space = pa.scalar(" ", pa.large_string())
-
-    def result(length: int, lang: pa.Array, phrase: pa.Array, slot: np.ndarray, born: np.ndarray, n: np.ndarray):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), length, dtype=np.int32)), lang, phrase, pa.array(slot.astype(np.int32)),
-             pa.array(born.astype(np.int32)), pa.array(n.astype(np.int64))],
-            names=["length", "lang", "phrase", "slot", "born", "n"])
-
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def __init__(self, batch: pa.RecordBatch):
         langs = batch.column("lang").dictionary_encode()
         salts = np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little")
                           for lang in langs.dictionary.to_pylist()], dtype=np.uint64)
-        joined, begins, sizes, hashes, per_text = find_words(
+        self.joined, begins, self.sizes, hashes, per_text = find_words(
             [t.translate(_TO_WORDS) + b"\n" for t in as_bytes(batch.column("text"))])
-        if not len(hashes):
-            return
-        lang = np.repeat(langs.indices.to_numpy(), per_text)
-        data = np.frombuffer(joined, dtype=np.uint8)
-        piece = np.searchsorted(np.flatnonzero(data == 10), begins)
-        letters = data[(data != 10) & (data != 32)]
-        words = pa.LargeStringArray.from_buffers(
-            len(begins), pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)), pa.py_buffer(letters))
-        single = mix(hashes ^ salts[lang])
-        keys, born = single, np.zeros(len(single), dtype=np.int16)
-        if scan < shards:
-            total = np.bincount(lang, minlength=len(salts))
-            yield result(0, langs.dictionary, pa.array([""] * len(salts)), np.zeros(len(salts), dtype=np.uint64),
-                         np.zeros(len(salts)), total)
-        for length in range(1, len(reached) + 2):
-            if length > 1:
-                known = reached[length - 2][keys >> shift].astype(np.int16)
-                keys = mix(keys[:-1] * _STEP + single[length - 1:])
-                born = np.maximum(known[:-1], known[1:])
-                born[piece[:len(born)] != piece[length - 1:]] = _NEVER
-            active = np.flatnonzero((born <= scan) & (born > scan - shards))
-            _, first, n = np.unique(keys[active], return_index=True, return_counts=True)
-            at = active[first]
-            phrase = words.take(pa.array(at))
-            for k in range(1, length):
-                phrase = pc.binary_join_element_wise(phrase, words.take(pa.array(at + k)), space)
-            yield result(length, langs.dictionary.take(pa.array(lang[at])), phrase.cast(pa.string()),
-                         keys[at] >> shift, born[at], n)
-            if len(keys) < 2:
-                return
-
-    return count
-
-
-def _counting_task(scan: int, shards: int, slots: int, packed: list[bytes]) -> Callable:
+        data = np.frombuffer(self.joined, dtype=np.uint8)
+        self.piece = np.searchsorted(np.flatnonzero(data == 10), begins)
+        self.langs, self.lang = langs.dictionary, np.repeat(langs.indices.to_numpy(), per_text)
+        self.single = mix(hashes ^ salts[self.lang])
+
+    def by_length(self, reached: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, keys, and the scan from which on each phrase takes part."""
+        keys, born = self.single, np.zeros(len(self.single), dtype=np.int16)
+        yield 1, keys, born
+        for length in range(2, min(longest, len(keys)) + 1):
+            known = reached[length - 2][_slots(keys, reached)].astype(np.int16)
+            keys = mix(keys[:-1] * _STEP + self.single[length - 1:])
+            born = np.maximum(known[:-1], known[1:])
+            born[self.piece[:len(born)] != self.piece[length - 1:]] = _NEVER
+            yield length, keys, born
+
+    def words(self) -> pa.Array:
+        data = np.frombuffer(self.joined, dtype=np.uint8)
+        ends = np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(
+            len(self.sizes), pa.py_buffer(ends), pa.py_buffer(data[(data != 10) & (data != 32)]))
+
+
+def _slots(keys: np.ndarray, reached: list[np.ndarray]) -> np.ndarray:
+    return keys >> np.uint64(64 - int(np.log2(len(reached[0]))))
+
+
+def _over_phrases(work: Callable, reached: list[np.ndarray]) -> Callable:
+    """A task that applies ``work`` to the phrases of each batch; it carries the slot tables in compressed form."""
+    slots, packed = len(reached[0]), [pa.compress(r, "zstd", asbytes=True) for r in reached]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = [np.frombuffer(pa.decompress(p, slots, "zstd"), dtype=np.uint8) for p in packed]
-        count = _phrase_counter(scan, shards, reached)
+        tables = [np.frombuffer(pa.decompress(p, slots, "zstd"), dtype=np.uint8) for p in packed]
         for batch in text_batches(batches):
-            yield from count(batch)
+            phrases = _Phrases(batch)
+            if len(phrases.single):
+                yield from work(phrases, tables)
 
     return rows
 
 
-def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 3,
+def _count(texts: DataFrame, scan: int, shards: int, reached: list[np.ndarray]) -> DataFrame:
+    """Occurrences of the phrases that take part in a scan."""
+
+    def work(phrases: _Phrases, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for length, keys, born in phrases.by_length(tables, len(tables)):
+            active = (born <= scan) & (born > scan - shards)
+            found, first, n = np.unique(keys[active], return_index=True, return_counts=True)
+            kind = length * 256 + born[active][first].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(kind), pa.array(n)], names=["key", "kind", "n"])
+
+    return texts.mapInArrow(_over_phrases(work, reached), "key long, kind int, n long")
+
+
+def _names(texts: DataFrame, reached: list[np.ndarray]) -> DataFrame:
+    """Languages and words of the phrases that have reached the threshold."""
+
+    def work(phrases: _Phrases, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words = phrases.words()
+        for length, keys, born in phrases.by_length(tables, len(tables)):
+            frequent = np.flatnonzero((born < _NEVER) & (tables[length - 1][_slots(keys, tables)] < _NEVER))
+            found, first = np.unique(keys[frequent], return_index=True)
+            at = frequent[first]
+            parts = [words.take(pa.array(at + k)) for k in range(length)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), phrases.langs.take(pa.array(phrases.lang[at])),
+                 pc.binary_join_element_wise(*parts, pa.scalar(" ", _BIG)).cast(pa.string())],
+                names=["key", "lang", "phrase"])
+
+    return texts.mapInArrow(_over_phrases(work, reached), "key long, lang string, phrase string").distinct()
+
+
+def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 2,
                   slots: int = 1 << 23) -> DataFrame:
     """Exact numbers of occurrences of all phrases of up to ``longest`` words with ``threshold`` of them in a language.
 
-    Takes columns ``lang`` and ``text`` and returns length, lang, phrase and n; the row of length 0 has the number
-    of words of a language. ``slots`` (a power of two) is the size of the tables that say which phrases are
-    frequent; with many more frequent phrases than slots more phrases are counted than need be, and the result
-    stays the same.
+    Takes columns ``lang`` and ``text`` and returns length, lang, phrase and n. ``slots`` (a power of two) is the
+    size of the tables that say which phrases are frequent; with many more frequent phrases than slots more
+    phrases are counted than need be, and the result stays the same. Phrases are told apart by 64-bit keys.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "phrase-shards")
-    (spread(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter(F.length("text") > 0))
+    (spread(docs.select("lang", "text").filter(F.length("text") > 0))
      .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
      .write.partitionBy("shard").parquet(path))
     texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-    reached = [np.full(slots, _NEVER, dtype=np.uint8) for _ in range(longest - 1)]
+    reached = [np.full(slots, _NEVER, dtype=np.uint8) for _ in range(longest)]
     counts = None
     for scan in range(shards * longest):
-        if scan >= shards and not any(((r < _NEVER) & (r > scan - shards)).any() for r in reached):
+        if scan >= shards and not any(((r < _NEVER) & (r > scan - shards)).any() for r in reached[:-1]):
             break  # every phrase has been through a full cycle
-        counted = _counting_task(scan, shards, slots, [pa.compress(r, "zstd", asbytes=True) for r in reached])
-        found = texts.filter(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(counted, _COUNTS)
-        complete = F.col("born") <= scan + 1 - shards
+        found = _count(texts.filter(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, reached)
+        complete = F.col("kind") % 256 <= scan + 1 - shards
         counts = materialize(
             (found if counts is None else counts.unionByName(found))
-            .groupBy("length", "lang", "phrase", "slot", "born").agg(F.sum("n").alias("n"))
+            .groupBy("key", "kind").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= threshold) | ~complete), "phrase-counts")
-        place = F.col("slot") + 1
-        frequent = (counts.filter((F.col("n") >= threshold) & F.col("length").between(1, longest - 1))
-                    .groupBy("length", F.bitmap_bucket_number(place).alias("part"))
+        place = F.shiftrightunsigned("key", 64 - int(np.log2(slots))) + 1
+        frequent = (counts.filter(F.col("n") >= threshold)
+                    .groupBy(F.floor(F.col("kind") / 256).alias("length"), F.bitmap_bucket_number(place).alias("part"))
                     .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
         for r in frequent.collect():  # a bit for each slot at most
             bits = np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8), bitorder="little"))
             own = reached[r["length"] - 1]
             at = bits + (r["part"] - 1) * 32768
             own[at] = np.minimum(own[at], scan + 1)
-    return counts.select("length", "lang", "phrase", "n")
+    return (counts.join(_names(texts.select("lang", "text"), reached), "key")
+            .select(F.floor(F.col("kind") / 256).alias("length"), "lang", "phrase", "n"))
 
 
 def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, cover_percent: int = 50,
-                      shards: int = 3, slots: int = 1 << 23) -> DataFrame:
+                      shards: int = 2, slots: int = 1 << 23) -> DataFrame:
     """The ``top`` collocations of each language: lang, rank, phrase, a, l, r, n, score.
 
     Texts are lower-cased (A-Z) and cut at punctuation and line ends; no phrase goes across a cut. A phrase of
@@ -149,8 +166,9 @@ def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, to
     A null language counts as ``und``. Null and empty texts have no phrases, repeated rows count each time, and an
     empty table gives no rows. Texts of any length are read whole. Other columns are not used.
     """
-    counts = count_phrases(docs, threshold, longest, shards, slots)
-    totals = counts.filter("length = 0").select("lang", "n")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    counts = materialize(count_phrases(docs, threshold, longest, shards, slots), "phrases")
+    totals = docs.mapInArrow(_word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
     phrases = (counts.filter("length > 1")
                .select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words")))
 
@@ -181,6 +199,17 @@ def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, to
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words of each text: the places where a word begins."""
+    for batch in text_batches(batches):
+        texts = [t.translate(_TO_WORDS).replace(b"\n", b" ") for t in as_bytes(batch.column("text"))]
+        data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8) == 32
+        begins = np.cumsum(data[:-1] & ~data[1:])
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        n = np.diff(begins[ends - 1], prepend=0)
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n)], names=["lang", "n"])
+
+
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words of each language."""
     return mine_collocations(read_table(spark, data_dir, "documents", ["lang", "text"]))

@@ -44,7 +44,7 @@ def _rows(seed: int) -> list[tuple]:
 
 
 def test_matches_direct_count(spark):
-    for seed, longest, shards, slots in [(1, 3, 3, 1 << 20), (2, 4, 2, 1 << 15)]:
+    for seed, longest, shards, slots in [(1, 3, 2, 1 << 20), (2, 4, 3, 1 << 15)]:
         rows = _rows(seed)
         docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, n int, phrase string").repartition(5)
         got = mine_collocations(docs, threshold=5, longest=longest, top=40, shards=shards, slots=slots)
