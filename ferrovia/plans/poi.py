@@ -12,7 +12,7 @@ from ferrovia.functions.numbers import to_number, within_bounds
 from ferrovia.operators.dedup import first_per_key
 from ferrovia.operators.ranking import sequence_key
 from ferrovia.sources.poi_documents import FLAT_COLUMNS, flatten_documents, load_counts
-from ferrovia.session import materialize, spread
+from ferrovia.session import materialize, new_run_dir, spread
 from ferrovia.sources.snapshot import (latest_complete_run, mark_complete, new_run, read_current,
                                        write_snapshot)
 from ferrovia.tables import read_table
@@ -232,4 +232,5 @@ def upsert_documents(spark: SparkSession, docs: DataFrame, store_dir: str | None
 def poi_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """The POI table after merging every delivered document, newest delivery winning."""
     docs = PoiTables(spark, base_dir).documents().select("source_file", "content", "modified_at")
-    return upsert_documents(spark, docs, store_dir).select(*SILVER_COLUMNS)
+    store = store_dir or new_run_dir(spark, "poi-store")
+    return upsert_documents(spark, docs, store).select(*SILVER_COLUMNS)

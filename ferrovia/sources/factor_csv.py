@@ -24,7 +24,7 @@ def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
     """All-text rows with readable names; an empty field stays '' (never NULL)."""
     raw = (spark.read.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
                 .option("quote", '"').option("escape", '"').option("multiLine", True)
-                .option("inferSchema", False).csv(path))
+                .option("lineSep", "\n").option("inferSchema", False).csv(path))
     kept = [F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(name)
             for h, name in FACTOR_HEADERS.items() if h in raw.columns]
     return raw.select(*kept)

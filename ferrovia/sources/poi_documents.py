@@ -3,11 +3,15 @@
 Each document is one JSON object. Parsing uses Spark's VARIANT type
 (``try_parse_json``), so a malformed document becomes NULL instead of failing
 the job, and fields are pulled out with ``try_variant_get`` on JSON paths.
-All of it runs in the JVM; no Python touches a document.
+All of that runs in the JVM. Python only reads files from a delivered folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 FLAT_COLUMNS = ["id", "identifier", "type", "comment_fr", "label_fr", "contact_email",
@@ -101,13 +105,55 @@ def load_counts(docs: DataFrame) -> DataFrame:
         "files", "parsed", (F.col("files") - F.col("parsed")).alias("rejected"))
 
 
+def _open_storage(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
+def _listing_units(folder: str, wanted: int) -> list[tuple[str, bool]]:
+    """Folders to list in tasks, each alone or with all below it; together they hold every file once."""
+    storage, root = _open_storage(folder)
+    alone, whole = [], [root.rstrip("/")]
+    while whole and len(whole) < wanted:
+        below = [info.path for path in whole for info in storage.get_file_info(fs.FileSelector(path))
+                 if info.type == fs.FileType.Directory]
+        alone, whole = alone + whole, below
+    return [(path, False) for path in alone] + [(path, True) for path in whole]
+
+
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.json`` file below ``folder``: ``source_file``, ``content``, ``modified_at``.
+    """One row per ``.json`` file at any depth: ``source_file`` (path below ``folder``), ``content``, ``modified_at``.
 
-    Each file is read whole. Spark skips files whose names start with ``_`` or ``.``.
+    Tasks list the subfolders and read the files through Arrow's file systems (local, S3, GCS, HDFS), as Spark's own
+    readers pass over names that start with ``_`` or ``.``. Bytes that are not UTF-8 become replacement characters.
+    A missing folder is an error.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-                .option("pathGlobFilter", "*.json").text(folder))
-    return raw.select(F.col("_metadata.file_path").alias("source_file"),
-                      F.col("value").alias("content"),
-                      F.col("_metadata.file_modification_time").alias("modified_at"))
+    parallel = spark.sparkContext.defaultParallelism
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = _open_storage(folder)
+        for batch in batches:
+            for unit in batch.to_pylist():
+                found = [(info.path, info.mtime) for info in
+                         storage.get_file_info(fs.FileSelector(unit["path"], recursive=unit["below"]))
+                         if info.type == fs.FileType.File and info.base_name.endswith(".json")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path for path, _ in found], pa.string()),
+                     pa.array([changed for _, changed in found], pa.timestamp("us", "UTC"))],
+                    names=["path", "modified_at"])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _open_storage(folder)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                paths, texts = part.column("path").to_pylist(), []
+                for path in paths:
+                    with storage.open_input_stream(path) as file:
+                        texts.append(file.read().decode("utf-8", "replace"))
+                below = [path[len(root.rstrip("/")) + 1:] for path in paths]
+                yield pa.RecordBatch.from_arrays([pa.array(below), pa.array(texts), part.column("modified_at")],
+                                                 names=["source_file", "content", "modified_at"])
+
+    units = spark.createDataFrame(_listing_units(folder, parallel), "path string, below boolean").repartition(parallel)
+    files = units.mapInArrow(list_files, "path string, modified_at timestamp").repartition(parallel)
+    return files.mapInArrow(read_files, "source_file string, content string, modified_at timestamp")
