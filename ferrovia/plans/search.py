@@ -21,6 +21,7 @@ from ferrovia.operators.matching import match_text
 from ferrovia.operators.spatial import nearest_target, points_within
 from ferrovia.plans.carbon import checked_emission_factors, compare_journey_emissions, \
     passenger_factor_rows
+from ferrovia.plans.patterns import TripPatterns
 from ferrovia.plans.poi import PoiTables
 from ferrovia.plans.timetable import Timetable, build_transport_modes, counting_calls
 from ferrovia.session import materialize
@@ -120,17 +121,20 @@ def nearest_station_per_poi(pois: DataFrame, stations: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- journey search
 class Network:
-    """What the journey search needs from one timetable snapshot."""
+    """What the journey search needs from one timetable snapshot; the calls are read once, into trip patterns."""
 
     def __init__(self, timetable: Timetable):
         self.tt = timetable
         self.stops = timetable.stops()
-        self.calls = timetable.stop_times()
+
+    @property
+    def patterns(self) -> TripPatterns:
+        return self.tt.patterns
 
     def trip_modes(self) -> DataFrame:
         """(trip_id, train_mode, mode_label) for every trip that has a path."""
-        paths = self.tt.path_trips().select("trip_id")
-        modes = build_transport_modes(paths, self.calls)
+        paths = self.patterns.trips_through(self.stops).select("trip_id")
+        modes = build_transport_modes(paths, self.patterns.first_platforms())
         parsed = paths.select("trip_id", gtfs_ids.trip_prefix("trip_id").alias("prefix"),
                               gtfs_ids.trip_code("trip_id").alias("code"))
         joined = parsed.join(modes.select("prefix", "code", F.col("train_mode").alias("_m"),
@@ -156,27 +160,27 @@ def find_direct_trips(requests: DataFrame, net: Network, limit: int = TRIP_LIMIT
         .select("request_id", "stop_id")
     arr_stops = match_text(req.select("request_id", "arrival"), "arrival", stops, "stop_name") \
         .select("request_id", "stop_id")
-    calls = net.calls.select("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
-    boarding = (calls.join(dep_stops, "stop_id").join(req.select("request_id", "_after"), "request_id")
-                     .filter(F.col("departure_time") >= F.col("_after"))
-                     .select("request_id", "trip_id", F.col("stop_sequence").alias("dep_seq"),
-                             "departure_time", F.col("stop_id").alias("dep_stop")))
-    alighting = calls.join(arr_stops, "stop_id").select(
-        "request_id", "trip_id", F.col("stop_sequence").alias("arr_seq"),
-        "arrival_time", F.col("stop_id").alias("arr_stop"))
-    cand = boarding.join(alighting, ["request_id", "trip_id"]).filter(F.col("arr_seq") > F.col("dep_seq"))
-    cand = cand.groupBy(*JOURNEY_KEY).agg(
-        F.min("departure_time").alias("departure_time"), F.min("arrival_time").alias("arrival_time"),
-        F.min("dep_stop").alias("dep_stop"), F.min("arr_stop").alias("arr_stop"))
-    trips = net.tt.trips().select("trip_id", "route_id", "service_id",
-                                  F.col("trip_headsign").alias("train_number"))
+    places = net.patterns.places()
+    boarding = places.join(dep_stops, "stop_id").select(
+        "request_id", "pattern_id", F.col("place").alias("_dep"), F.col("stop_sequence").alias("dep_seq"),
+        F.col("stop_id").alias("dep_stop"))
+    alighting = places.join(arr_stops, "stop_id").select(
+        "request_id", "pattern_id", F.col("place").alias("_arr"), F.col("stop_sequence").alias("arr_seq"),
+        F.col("stop_id").alias("arr_stop"))
+    legs = (boarding.join(alighting, ["request_id", "pattern_id"]).filter(F.col("arr_seq") > F.col("dep_seq"))
+                    .join(req.select("request_id", "departure_date", "_after"), "request_id"))
+    days = req.select("departure_date").distinct()
+    running = net.running_services().withColumnRenamed("_run_date", "departure_date").join(days, "departure_date")
     routes = net.tt.routes().select("route_id", F.col("route_short_name").alias("line"),
                                     F.col("route_long_name").alias("line_name"))
-    cand = (cand.join(trips, "trip_id").join(routes, "route_id")
-                .join(req.select("request_id", "departure_date"), "request_id"))
-    running = net.running_services().withColumnRenamed("service_id", "_svc")
-    cand = cand.join(running, (F.col("service_id") == F.col("_svc"))
-                     & (F.col("_run_date") == F.col("departure_date")), "left_semi")
+    trips = net.patterns.trips.withColumnRenamed("trip_headsign", "train_number").join(running, "service_id")
+    cand = (legs.join(trips, ["pattern_id", "departure_date"])
+                .withColumns({"departure_time": F.get("times", "_dep")["departure_time"],
+                              "arrival_time": F.get("times", "_arr")["arrival_time"]})
+                .filter(F.col("departure_time") >= F.col("_after"))
+                .groupBy(*JOURNEY_KEY, "departure_date", "train_number", "route_id").agg(
+                    *[F.min(c).alias(c) for c in ("departure_time", "arrival_time", "dep_stop", "arr_stop")])
+                .join(routes, "route_id"))
     top = _top_per_request(cand, [F.col("departure_time").asc(), F.col("trip_id").asc(),
                                   F.col("dep_seq").asc(), F.col("arr_seq").asc()], limit)
     top = top.join(net.trip_modes(), "trip_id")
@@ -193,9 +197,11 @@ def find_direct_trips(requests: DataFrame, net: Network, limit: int = TRIP_LIMIT
 
 def journey_paths(journeys: DataFrame, net: Network) -> DataFrame:
     """Path between boarding and alighting calls (inclusive) as GeoJSON, with its length."""
-    calls = counting_calls(net.calls, net.stops).select("trip_id", "stop_sequence", "stop_lat", "stop_lon")
-    segment = journeys.select(*JOURNEY_KEY).join(calls, "trip_id").filter(
-        F.col("stop_sequence").between(F.col("dep_seq"), F.col("arr_seq")))
+    trips = net.patterns.trips.select("trip_id", "pattern_id")
+    segment = (journeys.select(*JOURNEY_KEY).join(trips, "trip_id").join(net.patterns.patterns, "pattern_id")
+               .select(*JOURNEY_KEY, F.explode("stops").alias("_s")).select(*JOURNEY_KEY, "_s.*")
+               .filter(F.col("stop_sequence").between(F.col("dep_seq"), F.col("arr_seq"))))
+    segment = counting_calls(segment, net.stops)
     paths = geo.path_aggregate(segment, JOURNEY_KEY, "stop_sequence", "stop_lat", "stop_lon",
                                "od_distance_m")
     return paths.select(*JOURNEY_KEY, geo.line_geojson(F.col("geom")).alias("trip_geojson"),

@@ -14,6 +14,8 @@ bounded by the number of calls in one trip.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrovia.functions import geo, gtfs_ids
@@ -23,6 +25,7 @@ from ferrovia.functions.numbers import (strict_double, strict_int, to_int_trunc,
                                         within_bounds)
 from ferrovia.operators.columns import align_columns
 from ferrovia.operators.dedup import first_per_key
+from ferrovia.plans.patterns import TripPatterns, build_trip_patterns
 from ferrovia.tables import read_table
 
 # Declared columns of the five GTFS members, as the raw feed names them.
@@ -254,12 +257,20 @@ class Timetable:
             self.stops().select("stop_id"), "stop_id", "left_semi").select("trip_id")
         return self.trips().join(with_calls, "trip_id", "left_semi")
 
+    @cached_property
+    def patterns(self) -> TripPatterns:
+        """Trips and their stops, from one reading of the calls."""
+        return build_trip_patterns(self.trips(), self.stop_times())
+
     def modes(self) -> DataFrame:
-        return build_transport_modes(self.path_trips(), self.stop_times())
+        trips = self.patterns.trips_through(self.stops())
+        return build_transport_modes(trips, self.patterns.first_platforms())
 
     def gold(self) -> DataFrame:
-        paths = build_trip_paths(self.trips(), self.stop_times(), self.stops(), with_length=True)
-        return build_gold_trips(paths, build_transport_modes(self.path_trips(), self.stop_times()))
+        """Paths and lengths are worked out once per pattern, not per trip."""
+        calls = counting_calls(self.patterns.places(), self.stops())
+        paths = geo.path_aggregate(calls, ["pattern_id"], "stop_sequence", "stop_lat", "stop_lon", "full_trip_m")
+        return build_gold_trips(self.patterns.trips.join(paths, "pattern_id"), self.modes())
 
 
 def agencies(wide: DataFrame) -> DataFrame:
