@@ -119,14 +119,21 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return begins[state, kind]
 
 
+def token_bytes(vocabulary: bytes) -> np.ndarray:
+    """The bytes of each token of a vocabulary file, by rank."""
+    ranks = [(int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, vocabulary.splitlines())]
+    tokens = np.array([b""] * (max(ranks)[0] + 1), dtype=object)
+    for rank, token in ranks:
+        tokens[rank] = token
+    return tokens
+
+
 class ByteEncoder:
-    """Encodes and decodes by the ranks of a vocabulary file (a base64 token and its rank on each line)."""
+    """Encodes by the ranks of a vocabulary file (a base64 token and its rank on each line)."""
 
     def __init__(self, vocabulary: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.tokens = np.array([b""] * (max(self.ranks.values()) + 1), dtype=object)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        self.tokens = token_bytes(vocabulary)
+        self.ranks = {token: rank for rank, token in enumerate(self.tokens.tolist()) if token}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {self.ranks[token[:i]] << 32 | self.ranks[token[i:]]: rank for token, rank in self.ranks.items()
                  for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
@@ -207,11 +214,6 @@ class ByteEncoder:
         return b"".join(self.tokens[ids].tolist())
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: bytes) -> ByteEncoder:
-    return ByteEncoder(vocabulary)
-
-
 def encode_texts(docs: DataFrame, vocabulary_file: str, text_column: str = "text",
                  with_offsets: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text, and if asked ``token_offsets``, where each token's bytes start.
@@ -224,7 +226,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text_column: str = "text
     others = [c for c in docs.columns if c not in (text_column, "token_ids", "token_offsets")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = ByteEncoder(vocabulary.value)  # for this task alone, so that idle workers hold none
         for batch in text_batches(batches, text_column, 2 << 20):
             ids, ends = encoder.encode([t or "" for t in batch.column(text_column).to_pylist()])
             places = pa.array(np.r_[0, ends].astype(np.int32))
@@ -247,9 +249,10 @@ def decode_tokens(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     others = [c for c in encoded.columns if c != "decoded"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        tokens = token_bytes(vocabulary.value)
         for batch in batches:
-            decoded = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch.column("token_ids")]
+            decoded = [b"".join(tokens[ids.values.to_numpy()].tolist()) if ids.is_valid else b""
+                       for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(decoded, pa.binary())],
                                              names=[*others, "decoded"])
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -76,11 +75,6 @@ class _WordEncoder:
         return (ids[a:b] for a, b in zip(ends, ends[1:]))
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> _WordEncoder:
-    return _WordEncoder(vocabulary)
-
-
 def token_pieces(docs: DataFrame, vocabulary_file: str, length: int = 2048, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize whole texts, add ``end_id``, and cut what is longer than ``length`` into pieces.
@@ -92,9 +86,10 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, length: int = 2048, end_
     end = np.uint32(end_id).tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _WordEncoder(vocabulary.value)  # for this task alone, so that idle workers hold none
         for batch in text_batches(batches):
             owner, piece, start, size, crc, kept = [], [], [], [], [], []
-            for i, ids in enumerate(_encoder(vocabulary.value).encode(as_bytes(batch.column("text")))):
+            for i, ids in enumerate(encoder.encode(as_bytes(batch.column("text")))):
                 ids = ids.tobytes() + end
                 for k, begin in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[begin:begin + 4 * length]

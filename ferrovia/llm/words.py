@@ -100,10 +100,10 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class RememberedIds:
     """Token ids of pieces of text, kept by the pieces' hashes in flat arrays.
 
-    Holds up to ``limit`` pieces; when more come, it starts anew.
+    Holds up to ``limit`` bytes between calls; when more come, it starts anew.
     """
 
-    def __init__(self, limit: int = 1_500_000):
+    def __init__(self, limit: int = 48 << 20):
         self.limit = limit
         self._clear()
 
@@ -113,6 +113,9 @@ class RememberedIds:
         self.sizes = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
+    def bytes_held(self) -> int:
+        return self.keys.nbytes + self.starts.nbytes + self.sizes.nbytes + self.ids.nbytes
+
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.searchsorted(self.keys, keys)
         found = place < len(self.keys)
@@ -135,9 +138,6 @@ class RememberedIds:
         keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         place, found = self._find(keys)
         if not found.all():
-            if len(self.keys) + int((~found).sum()) > self.limit:
-                self._clear()
-                found[:] = False
             new = first[~found]
             pieces = [joined[b:e] for b, e in zip(begins[new].tolist(), (begins[new] + lengths[new]).tolist())]
             self._add(keys[~found], *encode_new(pieces))
@@ -145,7 +145,10 @@ class RememberedIds:
         place = place[inverse]
         sizes = self.sizes[place]
         shift = self.starts[place] - (np.cumsum(sizes) - sizes)
-        return self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))], sizes
+        ids = self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+        if self.bytes_held() > self.limit:
+            self._clear()
+        return ids, sizes
 
 
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -182,12 +185,15 @@ def with_text_columns(docs: DataFrame, text_column: str, compute, fields: dict[s
     names and types. Columns of those names are replaced, all others stay as they are.
     """
     kept = [c for c in docs.columns if c not in fields and (keep_text or c != text_column)]
+    source = "computed_from"
+    while source in kept:
+        source += "_"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "computed_from", 2 << 20):
-            made = compute(as_bytes(batch.column("computed_from")))
+        for batch in text_batches(batches, source, 2 << 20):
+            made = compute(as_bytes(batch.column(source)))
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, made)], names=[*kept, *fields])
 
     kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.select(*kept, F.col(text_column).alias("computed_from")).mapInArrow(
+    return docs.select(*kept, F.col(text_column).alias(source)).mapInArrow(
         rows, ", ".join(kinds + [f"`{name}` {kind}" for name, kind in fields.items()]))

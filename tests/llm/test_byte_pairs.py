@@ -7,10 +7,12 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
 from ferrovia.llm import byte_pairs
+from ferrovia.llm.words import RememberedIds, find_words
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,3 +53,14 @@ def test_columns_offsets_and_odd_rows(spark, library):
         parts = [library.decode_single_token_bytes(i) for i in r.token_ids]
         assert r.token_offsets == [sum(map(len, parts[:i])) for i in range(len(parts))]
     assert byte_pairs.encode_texts(docs.filter("doc_id = 9"), VOCABULARY).collect() == []
+
+
+def test_remembered_pieces_stay_within_their_bytes():
+    known, limit = RememberedIds(limit=4000), 4000
+    for round_ in range(20):
+        texts = [f"{round_}-{i}".encode() for i in range(30)] + [b"same"]
+        joined, begins, lengths, hashes, _ = find_words(texts)
+        ids, sizes = known.encode(joined, begins, lengths, hashes, lambda pieces: (
+            np.array([len(p) for p in pieces]), np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.uint32)))
+        assert bytes(ids.tolist()) == b"".join(texts) and sizes.tolist() == list(map(len, texts))
+        assert known.bytes_held() <= limit
