@@ -1,7 +1,7 @@
 """License notices in texts: exact phrases, and passages that contain most of a known notice.
 
-The second is a set-similarity join of text blocks with a few templates. A block is a line and
-the words after it, as many as the longest notice has, so a notice may be wrapped. Template words
+The second is a set-similarity join of text blocks with a few templates. Blocks overlap and have twice
+as many words as the longest notice, so each notice lies in one of them, wrapped or not. Template words
 are ordered by their frequency in the corpus. A block that holds enough of a template
 must hold one of its rarest words (prefix filter), have enough words (length filter) and
 have enough words left after the shared one in both orders (positional filter); the
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ferrovia.tables import read_table
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_MARKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # between words of either case
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -41,10 +40,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(_WORD), F.lit(0))
 
 
-def _blocks(text: Column, following: int) -> Column:
-    """Each line with up to ``following`` words of the lines after it."""
-    block = rf"[^\n]*+(?:[{_MARKS}]*+[^{_MARKS}]++){{0,{following}}}+"
-    return F.regexp_extract_all(text, F.lit(rf"(?=({block}))[^\n]*+\n?"), F.lit(1))
+def _blocks(words: Column, size: int) -> Column:
+    """Overlapping blocks of ``2 * size`` words: any ``size`` words in a row lie in one of them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda start: F.slice(words, start, 2 * size))
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -63,7 +62,7 @@ def _places(words: Column, phrase: str) -> Column:
 def _template_table(docs: DataFrame, notices: dict[str, str], threshold: float) -> tuple[dict[str, int], list[tuple]]:
     """Ranks of template words, rarest in the corpus first, and a row for each word of a template's prefix."""
     vocabulary = sorted({w for notice in notices for w in notice.split()})
-    counts = {r["word"]: r["count"] for r in docs.select(F.explode("words").alias("word"))
+    counts = {r["word"]: r["count"] for r in docs.select(F.explode_outer("words").alias("word"))
               .filter(F.col("word").isin(vocabulary)).groupBy("word").count().collect()}
     ranks = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     rows = []
@@ -80,8 +79,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     Keeps all columns but the text and adds ``n_words``; ``n_base``, the places where a phrase stands;
     ``first_word`` and ``last_word``, the first and last of them (else null); ``base_labels``;
-    ``labels``, which adds those of notices of which a line, with the next words after it, holds
-    ``threshold`` of the words; and ``score``, 1 with a phrase, else the largest share found of a notice (0: none that meets the
+    ``labels``, which adds those of notices of which a block of words holds ``threshold`` of the words; and ``score``, 1 with a phrase, else the largest share found of a notice (0: none that meets the
     threshold). Labels are distinct, sorted and joined by commas. A null text is an empty one. Columns
     of these names are replaced.
     """
@@ -97,13 +95,13 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     telling = F.array(*[F.lit(names[r]) for r in sorted({row[0] for row in rows})])
 
     def ranked(block: Column) -> Column:
-        known = F.filter(F.array_distinct(_words(block)), lambda w: F.array_contains(F.map_keys(rank), w))
+        known = F.filter(F.array_distinct(block), lambda w: F.array_contains(F.map_keys(rank), w))
         return F.array_sort(F.transform(known, lambda w: rank[w]))
 
-    longest = max((len(notice.split()) for notice in notices), default=0)
+    longest = max((len(notice.split()) for notice in notices), default=1)
     last_words = sorted({p.split()[-1] for p in phrases})
     split = docs.select(F.monotonically_increasing_id().alias("scan_row"), F.struct(*kept).alias("scan_kept"),
-                        text.alias("scan_text"), _words(text).alias("words"))
+                        _words(text).alias("words"))
     places = F.array(*[F.struct(_places(F.col("words"), p).alias("at"), F.lit(label).alias("label"))
                        for p, label in phrases.items()])
     found = split.select(
@@ -111,7 +109,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         F.when(F.arrays_overlap("words", F.array(*map(F.lit, last_words))),
                F.filter(places, lambda p: F.size(p["at"]) > 0)).alias("hits"),
         F.when(F.arrays_overlap("words", telling),
-               F.filter(F.transform(_blocks(F.col("scan_text"), longest), ranked), lambda b: F.size(b) > 0)).alias("blocks"))
+               F.filter(F.transform(_blocks(F.col("words"), longest), ranked), lambda b: F.size(b) > 0)).alias("blocks"))
     pairs = (found.withColumn("block", F.explode_outer("blocks")).drop("blocks")
              .select("*", F.posexplode_outer("block").alias("block_place", "word"))
              .join(templates, "word", "left"))

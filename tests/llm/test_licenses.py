@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import accumulate
 
 from ferrovia.llm.licenses import NOTICES, PHRASES, find_licenses
 
@@ -18,9 +17,8 @@ def direct(text: str | None) -> tuple:
         at = [i for i in range(len(own)) if own[i:i + len(parts)] == parts]
         starts += at
         labels |= {label} if at else set()
-    ends = list(accumulate(len(words(line)) for line in (text or "").split("\n")))
     longest = max(len(notice.split()) for notice in NOTICES)
-    blocks = {frozenset(own[a:b + longest]) for a, b in zip([0, *ends], ends)}
+    blocks = {frozenset(own[a:a + 2 * longest]) for a in range(0, len(own), longest)}
     noticed = {label for notice, label in NOTICES.items() for block in blocks
                if len(block & set(notice.split())) >= 0.8 * len(set(notice.split())) - 1e-9}
     return (len(own), len(starts), min(starts, default=None), max(starts, default=None),
@@ -51,3 +49,12 @@ def test_wrapped_notices(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
     assert got == {0: ("bsd", 1.0), 1: ("mit", 1.0), 2: ("", 0.0)}
+
+
+def test_scattered_words_are_no_notice(spark):
+    notice = next(notice for notice, label in NOTICES.items() if label == "bsd").split()
+    far = " ".join(f"{word} " + "other words " * 100 for word in notice)
+    near = "x " * 7 + " ".join(notice)
+    docs = spark.createDataFrame([(1, far), (2, near), (3, near.replace(" ", "\n"))], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
+    assert got == {1: "", 2: NOTICES[" ".join(notice)], 3: NOTICES[" ".join(notice)]}
