@@ -97,13 +97,13 @@ def _count(texts: DataFrame, scan: int, shards: int, reached: list[np.ndarray])
     return texts.mapInArrow(_over_phrases(work, reached), "key long, kind int, n long")
 
 
-def _names(texts: DataFrame, reached: list[np.ndarray]) -> DataFrame:
-    """Languages and words of the phrases that have reached the threshold."""
+def _names(texts: DataFrame, reached: list[np.ndarray], wanted: list[np.ndarray]) -> DataFrame:
+    """Languages and words of frequent phrases in the wanted slots."""
 
     def work(phrases: _Phrases, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = phrases.words()
-        for length, keys, born in phrases.by_length(tables, len(tables)):
-            frequent = np.flatnonzero((born < _NEVER) & (tables[length - 1][_slots(keys, tables)] < _NEVER))
+        words, longest = phrases.words(), len(tables) // 2
+        for length, keys, born in phrases.by_length(tables, longest):
+            frequent = np.flatnonzero((born < _NEVER) & (tables[longest + length - 1][_slots(keys, tables)] > 0))
             found, first = np.unique(keys[frequent], return_index=True)
             at = frequent[first]
             parts = [words.take(pa.array(at + k)) for k in range(length)]
@@ -112,7 +112,19 @@ def _names(texts: DataFrame, reached: list[np.ndarray]) -> DataFrame:
                  pc.binary_join_element_wise(*parts, pa.scalar(" ", _BIG)).cast(pa.string())],
                 names=["key", "lang", "phrase"])
 
-    return texts.mapInArrow(_over_phrases(work, reached), "key long, lang string, phrase string").distinct()
+    return texts.mapInArrow(_over_phrases(work, [*reached, *wanted]), "key long, lang string, phrase string").distinct()
+
+
+def _filled_slots(phrases: DataFrame, longest: int, slots: int) -> list[np.ndarray]:
+    """For each length, which slots hold one of the phrases. A bit for each slot reaches the driver at most."""
+    place = F.shiftrightunsigned("key", 64 - int(np.log2(slots))) + 1
+    parts = (phrases.groupBy(F.floor(F.col("kind") / 256).alias("length"), F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    filled = [np.zeros(slots, dtype=np.uint8) for _ in range(longest)]
+    for r in parts.collect():
+        bits = np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8), bitorder="little")
+        filled[r["length"] - 1][(r["part"] - 1) * 32768:r["part"] * 32768] = bits[:slots]
+    return filled
 
 
 def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 2,
@@ -126,31 +138,28 @@ def count_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
     spark = docs.sparkSession
     path = new_run_dir(spark, "phrase-shards")
     (spread(docs.select("lang", "text").filter(F.length("text") > 0))
-     .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
-     .write.partitionBy("shard").parquet(path))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
+     .withColumn("part", (F.monotonically_increasing_id() % (8 * shards)).cast("int"))
+     .write.partitionBy("part").parquet(path))
+    texts = spark.read.schema("lang string, text string, part int").parquet(path)
     reached = [np.full(slots, _NEVER, dtype=np.uint8) for _ in range(longest)]
     counts = None
     for scan in range(shards * longest):
         if scan >= shards and not any(((r < _NEVER) & (r > scan - shards)).any() for r in reached[:-1]):
             break  # every phrase has been through a full cycle
-        found = _count(texts.filter(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, reached)
+        found = _count(texts.filter(F.col("part") % shards == scan % shards).select("lang", "text"), scan, shards, reached)
         complete = F.col("kind") % 256 <= scan + 1 - shards
         counts = materialize(
             (found if counts is None else counts.unionByName(found))
             .groupBy("key", "kind").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= threshold) | ~complete), "phrase-counts")
-        place = F.shiftrightunsigned("key", 64 - int(np.log2(slots))) + 1
-        frequent = (counts.filter(F.col("n") >= threshold)
-                    .groupBy(F.floor(F.col("kind") / 256).alias("length"), F.bitmap_bucket_number(place).alias("part"))
-                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-        for r in frequent.collect():  # a bit for each slot at most
-            bits = np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8), bitorder="little"))
-            own = reached[r["length"] - 1]
-            at = bits + (r["part"] - 1) * 32768
-            own[at] = np.minimum(own[at], scan + 1)
-    return (counts.join(_names(texts.select("lang", "text"), reached), "key")
-            .select(F.floor(F.col("kind") / 256).alias("length"), "lang", "phrase", "n"))
+        for own, filled in zip(reached, _filled_slots(counts.filter(F.col("n") >= threshold), longest, slots)):
+            own[(filled > 0) & (own == _NEVER)] = scan + 1
+    # Most phrases have their words from a small part of the texts, the others from the rest.
+    part, rest = (texts.filter(where).select("lang", "text") for where in ("part = 0", "part > 0"))
+    names = materialize(_names(part, reached, _filled_slots(counts, longest, slots)), "phrase-names")
+    unnamed = _filled_slots(counts.join(names, "key", "left_anti"), longest, slots)
+    names = names.unionByName(_names(rest, reached, unnamed)).distinct()
+    return counts.join(names, "key").select(F.floor(F.col("kind") / 256).alias("length"), "lang", "phrase", "n")
 
 
 def mine_collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, cover_percent: int = 50,
