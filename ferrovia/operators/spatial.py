@@ -5,16 +5,18 @@ loop over all pairs. Each operator here first pairs rows that share a grid
 cell (a hash join), then applies the exact distance test.
 
 Skew: points cluster around stations, so one cell may hold a large share of
-one side. The denser side is spread over ``salt`` sub-keys and the other side
-is copied to each of them, so a hot cell is worked on by several tasks.
+one side. The denser side of a cell is dealt to several sub-keys and the other
+side is copied to each of them, so a hot cell is worked on by several tasks.
+Radius pairs measure how many sub-keys each cell needs; geodesic searches use
+a fixed number (``salt``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ferrovia.functions import geo
 from ferrovia.session import materialize
@@ -29,6 +31,11 @@ GEODESIC_LEVELS_DEG = (0.05, 0.2, 0.8, 3.2, 12.8, 51.2, 204.8)
 # curvature is below 6335 km.
 _MIN_METRES_PER_DEG_LAT = 110_500.0
 _MIN_RADIUS_M = 6_335_000.0
+# No radius of curvature is above this one.
+_MAX_RADIUS_M = 6_400_000.0
+# Levels of the tree of target cells, as indexes of GEODESIC_LEVELS_DEG from the root on. Cells of the
+# first four levels are so large that the globe has at most 102,000 of them.
+_TREE_LEVELS = (5, 4, 3, 2, 1)
 
 
 def _salted(df: DataFrame, key_cols: Sequence[str], salt: int) -> DataFrame:
@@ -47,39 +54,101 @@ def _neighbour_cells(cx: Column, cy: Column) -> Column:
 
 
 # ------------------------------------------------------------- flat radius
+def _with_flat_xy(df: DataFrame) -> DataFrame:
+    return df.filter("lat is not null and lon is not null").withColumns(
+        {"_x": geo.flat_x_km("lon"), "_y": geo.flat_y_km("lat")})
+
+
 def flat_pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
-                      right_keys: Sequence[str], salt: int = 4) -> DataFrame:
+                      right_keys: Sequence[str], part_rows: int = 20_000) -> DataFrame:
     """All (left, right) pairs whose flat-projection distance is at most ``radius_km``.
 
     Both inputs carry ``lat`` and ``lon``; rows with a NULL coordinate pair
     with nothing. Cells are ``radius_km`` wide, so every pair within the
     radius shares a cell once the left side is copied to its 3 x 3
-    neighbourhood, and each pair is produced exactly once. Adds ``distance_km``
-    (unrounded); the join columns are dropped.
+    neighbourhood, and each pair is produced exactly once. A cell with more than
+    ``part_rows`` right rows is dealt to as many parts as it needs. Adds
+    ``distance_km`` (unrounded); the join columns are dropped.
     """
     size = float(radius_km)
-
-    def with_xy(df):
-        return (df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                  .withColumn("_x", geo.flat_x_km(F.col("lon")))
-                  .withColumn("_y", geo.flat_y_km(F.col("lat"))))
-
-    lft = with_xy(left).withColumnsRenamed({"lat": "_llat", "lon": "_llon", "_x": "_lx", "_y": "_ly"})
-    lft = (lft.withColumn("_cell", _neighbour_cells(F.floor(F.col("_lx") / size),
-                                                    F.floor(F.col("_ly") / size)))
-              .withColumn("_cx", F.col("_cell.cx")).withColumn("_cy", F.col("_cell.cy"))
-              .drop("_cell"))
-    rgt = with_xy(right).withColumnsRenamed({"lat": "_rlat", "lon": "_rlon", "_x": "_rx", "_y": "_ry"})
-    rgt = (rgt.withColumn("_cx", F.floor(F.col("_rx") / size))
-              .withColumn("_cy", F.floor(F.col("_ry") / size)))
-    rgt = _salted(rgt, right_keys, salt)
-    lft = _replicated(lft, salt)
-    pairs = lft.join(rgt, ["_cx", "_cy", "_salt"])
-    dist = geo.flat_distance_km(F.col("_lx"), F.col("_ly"), F.col("_rx"), F.col("_ry"))
-    return (pairs.withColumn("distance_km", dist)
-                 .filter(F.col("distance_km") <= F.lit(size))
-                 .drop("_cx", "_cy", "_salt", "_lx", "_ly", "_rx", "_ry",
-                       "_llat", "_llon", "_rlat", "_rlon"))
+    lft = (_with_flat_xy(left).drop("lat", "lon").withColumnsRenamed({"_x": "_lx", "_y": "_ly"})
+           .withColumn("_cell", _neighbour_cells(F.floor(F.col("_lx") / size), F.floor(F.col("_ly") / size)))
+           .withColumns({"_cx": F.col("_cell.cx"), "_cy": F.col("_cell.cy")}).drop("_cell"))
+    rgt = (_with_flat_xy(right).drop("lat", "lon").withColumnsRenamed({"_x": "_rx", "_y": "_ry"})
+           .withColumns({"_cx": F.floor(F.col("_rx") / size), "_cy": F.floor(F.col("_ry") / size)}))
+    dense = (rgt.groupBy("_cx", "_cy").count().filter(F.col("count") > part_rows)
+             .select("_cx", "_cy", F.ceil(F.col("count") / part_rows).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    rgt = rgt.join(dense, ["_cx", "_cy"], "left").withColumn("_part", F.pmod(F.xxhash64(*right_keys), parts)).drop("_parts")
+    lft = lft.join(dense, ["_cx", "_cy"], "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return (lft.join(rgt, ["_cx", "_cy", "_part"])
+               .withColumn("distance_km", geo.flat_distance_km("_lx", "_ly", "_rx", "_ry"))
+               .filter(F.col("distance_km") <= F.lit(size))
+               .drop("_cx", "_cy", "_part", "_lx", "_ly", "_rx", "_ry"))
+
+
+# Sides of the square cells of ``count_in_circles`` are powers of two of this many km.
+_SMALLEST_CELL_KM = 1 / 64
+_HALVINGS = 3
+
+
+def count_in_circles(centres: DataFrame, points: DataFrame, key: str, group: str, weight: str,
+                     radii_km: Sequence[float], measure: Callable[[Column], Column] = lambda km: km) -> DataFrame:
+    """Sum of ``weight`` per centre, radius and ``group`` over the points in the circle: no pairs are built for most.
+
+    Each circle is cut into square cells, large ones inside and ever smaller ones towards its edge. Cells wholly
+    inside add their stored sums; only points in the small cells on the edge are measured one by one. Distances are
+    those of the flat projection; ``measure`` may round them, by less than a metre. Rows with a NULL coordinate
+    count nowhere. Returns ``key``, ``radius_km``, ``group`` and ``weight``; a group without points has no row.
+    """
+    margin = 0.001
+    levels = {r: max(0, math.floor(math.log2(r / 16 / _SMALLEST_CELL_KM))) for r in radii_km}
+    circles = F.explode(F.array(*[F.struct(F.lit(float(r)).alias("radius_km"), F.lit(fine + _HALVINGS).alias("level"))
+                                  for r, fine in levels.items()]))
+
+    def side(level: Column) -> Column:
+        return F.pow(F.lit(2.0), level) * _SMALLEST_CELL_KM
+
+    def reach(sign: int) -> Column:
+        """Distance from the centre to the nearest (-1) or farthest (1) place of the cell."""
+        half = side(F.col("level")) / 2
+        gaps = [F.greatest(F.abs(F.col(at) - (F.col(c) + 0.5) * 2 * half) + sign * half, F.lit(0.0))
+                for at, c in (("_x", "_cx"), ("_y", "_cy"))]
+        return F.sqrt(gaps[0] * gaps[0] + gaps[1] * gaps[1])
+
+    def span(at: str) -> Column:
+        return F.explode(F.sequence(*[F.floor((F.col(at) + d * (F.col("radius_km") + margin)) / side(F.col("level")))
+                                      for d in (-1, 1)]))
+
+    inside = reach(1) <= F.col("radius_km") - margin
+    cells = (_with_flat_xy(centres).select(key, "_x", "_y", circles.alias("_c")).select(key, "_x", "_y", "_c.*")
+             .withColumn("_cx", span("_x")).withColumn("_cy", span("_y")).filter(reach(-1) <= F.col("radius_km") + margin))
+    for _ in range(_HALVINGS):
+        quarters = F.array(*[F.struct((F.col("level") - 1).alias("level"), (F.col("_cx") * 2 + i).alias("_cx"),
+                                      (F.col("_cy") * 2 + j).alias("_cy")) for i in (0, 1) for j in (0, 1)])
+        whole = F.array(F.struct("level", "_cx", "_cy"))
+        cells = (cells.select(key, "_x", "_y", "radius_km", F.explode(F.when(inside, whole).otherwise(quarters)).alias("_c"))
+                 .select(key, "_x", "_y", "radius_km", "_c.*").filter(reach(-1) <= F.col("radius_km") + margin))
+
+    def at_levels(df: DataFrame, wanted: set[int]) -> DataFrame:
+        return df.withColumn("level", F.explode(F.array(*map(F.lit, sorted(wanted))))).withColumns(
+            {c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level"))) for c in ("_cx", "_cy")})
+
+    placed = _with_flat_xy(points).select(
+        group, weight, F.col("_x").alias("_px"), F.col("_y").alias("_py"),
+        F.floor(F.col("_x") / _SMALLEST_CELL_KM).alias("_cx"), F.floor(F.col("_y") / _SMALLEST_CELL_KM).alias("_cy"))
+    finest = min(levels.values())
+    base = placed.withColumns({c: F.floor(F.col(c) / 2 ** finest) * 2 ** finest for c in ("_cx", "_cy")})
+    sums = at_levels(base.groupBy("_cx", "_cy", group).agg(F.sum(weight).alias(weight)),
+                     {fine + k for fine in levels.values() for k in range(_HALVINGS + 1)})
+    sums = sums.groupBy("level", "_cx", "_cy", group).agg(F.sum(weight).alias(weight))
+    cell = ["level", "_cx", "_cy"]
+    full = cells.filter(inside).join(sums, cell)
+    edge = (cells.filter(~inside).join(at_levels(placed, set(levels.values())), cell)
+            .filter(measure(geo.flat_distance_km("_x", "_y", "_px", "_py")) <= F.col("radius_km")))
+    out = [key, "radius_km", group]
+    return (full.select(*out, weight).unionByName(edge.select(*out, weight))
+            .groupBy(*out).agg(F.sum(weight).alias(weight)))
 
 
 # ---------------------------------------------------------- geodesic search
@@ -103,9 +172,39 @@ def _block_cells(df: DataFrame, lat: str, lon: str, deg: float) -> DataFrame:
                .drop("_cell"))
 
 
+def _nearest_cells(points: DataFrame, targets: DataFrame, point_key: Sequence[str]) -> DataFrame:
+    """Each point with the cells (of the last tree level) that can hold its nearest target.
+
+    Walks down a tree of cells that hold targets, each four times as wide and high as its children. At every
+    level a cell stays only if its nearest place is no farther than the farthest place of another cell. Both are
+    known to 1 % of the distance, so a point on the other side of the globe keeps a strip of cells.
+    """
+    deg = GEODESIC_LEVELS_DEG[_TREE_LEVELS[-1]]
+    occupied = [targets.select(F.floor(F.col("t_lat") / deg).alias("_cx"), F.floor(F.col("t_lon") / deg).alias("_cy")).distinct()]
+    for _ in _TREE_LEVELS[1:]:
+        up = [F.floor(F.col(c) / 4).alias(c) for c in ("_cx", "_cy")]
+        occupied.insert(0, occupied[0].select(*up).distinct())
+    kept = [*point_key, "lat", "lon"]
+    roots = occupied[0].agg(F.collect_list(F.struct("_cx", "_cy"))).scalar()
+    found = points.select(*kept, F.explode(roots).alias("_c")).select(*kept, "_c.*")
+    for depth, level in enumerate(_TREE_LEVELS):
+        deg = GEODESIC_LEVELS_DEG[level]
+        if depth:
+            children = occupied[depth].groupBy(*[F.floor(F.col(c) / 4).alias(c) for c in ("_cx", "_cy")]).agg(
+                F.collect_list(F.struct("_cx", "_cy")).alias("_c"))
+            found = (found.join(F.broadcast(children) if depth < 4 else children, ["_cx", "_cy"])
+                     .select(*kept, F.explode("_c").alias("_c")).select(*kept, "_c.*"))
+        angle = geo.haversine_km("lat", "lon", (F.col("_cx") + 0.5) * deg, (F.col("_cy") + 0.5) * deg) / geo.EARTH_RADIUS_KM
+        half = math.radians(deg) * math.sqrt(0.5)  # no place of a cell is farther from its middle
+        found = (found.withColumn("_angle", angle)
+                 .withColumn("_limit", F.min((F.col("_angle") + half) * _MAX_RADIUS_M + 1).over(Window.partitionBy(*point_key)))
+                 .filter((F.col("_angle") - half) * _MIN_RADIUS_M <= F.col("_limit")).drop("_angle", "_limit"))
+    return found
+
+
 def nearest_target(points: DataFrame, targets: DataFrame, point_key: Sequence[str],
                    target_cols: Sequence[str], tie_cols: Sequence[str],
-                   salt: int = 4, levels: Sequence[float] = GEODESIC_LEVELS_DEG) -> DataFrame:
+                   salt: int = 4, levels: Sequence[float] = GEODESIC_LEVELS_DEG[:3]) -> DataFrame:
     """For every point, the target with the smallest geodesic distance.
 
     ``points`` has ``point_key`` columns plus ``lat``/``lon``; ``targets`` has
@@ -113,46 +212,39 @@ def nearest_target(points: DataFrame, targets: DataFrame, point_key: Sequence[st
     Returns one row per point with a non-NULL position: the point key,
     ``target_cols`` and ``distance_m``. Ties go to the smallest ``tie_cols``.
 
-    Search runs over growing grid cells. At each level a point is settled when
+    Points near a target are settled on growing grid cells: a point is done when
     its best candidate in the 3 x 3 block is no farther than the proven lower
-    bound for anything outside the block; the others move to the next, coarser
-    level. The last level covers the globe. Only unsettled points are carried
-    on, so a point pairs with the targets near it, not with all of them.
-    The open points of each level are checkpointed, which keeps the plan of
+    bound for anything outside the block. Points still open after the last of
+    ``levels`` are far from all targets; they look for the cells that can hold the
+    nearest one in a tree of cells. So no point is measured against all targets.
+    The open points of each level are stored, which keeps the plan of
     the next level linear in the number of levels.
     """
-    pts = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    remaining = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tgt = targets.filter(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
     best_struct = F.struct(F.col("distance_m"), *[F.col(c) for c in tie_cols],
                            *[F.col(c) for c in target_cols if c not in tie_cols])
-    settled_parts = []
-    remaining = pts
-    for i, deg in enumerate(levels):
-        last = i == len(levels) - 1
-        p = _salted(_cells(remaining, "lat", "lon", deg), point_key, salt)
-        t = _replicated(_block_cells(tgt, "t_lat", "t_lon", deg), salt)
-        cand = geo.with_geodesic_m(p.join(t, ["_cx", "_cy", "_salt"]),
-                                   "lat", "lon", "t_lat", "t_lon", "distance_m")
-        best = (cand.groupBy(*point_key)
-                    .agg(F.min(best_struct).alias("_best"), F.first("lat").alias("_plat")))
-        if not last:
-            best = materialize(best.withColumn(
-                "_settled", F.col("_best.distance_m") <= _lower_bound_m(F.col("_plat"), deg)))
-        settled = best.filter(F.col("_settled")) if not last else best
-        settled_parts.append(settled.select(
-            *point_key, *[F.col(f"_best.{c}").alias(c) for c in target_cols],
-            F.col("_best.distance_m").alias("distance_m")))
-        if last:
-            break
-        # Points still open: no candidate in the block, or a candidate not proven nearest.
-        remaining = materialize(remaining.join(
-            best.filter(F.col("_settled")).select(*point_key), list(point_key), "left_anti"))
+
+    def best_of(p: DataFrame, t: DataFrame) -> DataFrame:
+        pairs = _salted(p, point_key, salt).join(_replicated(t, salt), ["_cx", "_cy", "_salt"])
+        cand = geo.with_geodesic_m(pairs, "lat", "lon", "t_lat", "t_lon", "distance_m")
+        return cand.groupBy(*point_key).agg(F.min(best_struct).alias("_best"), F.first("lat").alias("_plat"))
+
+    def result(best: DataFrame) -> DataFrame:
+        return best.select(*point_key, *[F.col(f"_best.{c}").alias(c) for c in target_cols],
+                           F.col("_best.distance_m").alias("distance_m"))
+
+    out = None
+    for deg in levels:
+        best = best_of(_cells(remaining, "lat", "lon", deg), _block_cells(tgt, "t_lat", "t_lon", deg))
+        settled = materialize(best.filter(F.col("_best.distance_m") <= _lower_bound_m(F.col("_plat"), deg)))
+        out = result(settled) if out is None else out.unionByName(result(settled))
+        remaining = materialize(remaining.join(settled.select(*point_key), list(point_key), "left_anti"))
         if remaining.isEmpty():
-            break
-    out = settled_parts[0]
-    for part in settled_parts[1:]:
-        out = out.unionByName(part)
-    return out
+            return out
+    leaf = GEODESIC_LEVELS_DEG[_TREE_LEVELS[-1]]
+    far = result(best_of(_nearest_cells(remaining, tgt, point_key), _cells(tgt, "t_lat", "t_lon", leaf)))
+    return far if out is None else out.unionByName(far)
 
 
 def level_for_radius(lat: Column, radius_m: Column,

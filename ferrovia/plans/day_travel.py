@@ -77,7 +77,7 @@ def day_trips(spark: SparkSession, base_dir: str, day: str = "2026-06-13") -> Da
     trips = returns_by_pair(calls_on(Timetable(spark, base_dir), day))
     tables = ProximityTables(spark, base_dir)
     dim = materialize(tables.stations.dimension(), "stations")
-    sights = dim.join(tables.counts_within(dim, 5), "gare_key").select(F.col("uic").alias("to_uic"), "nb_poi", "nb_familles")
+    sights = dim.join(tables.counts(dim, (5,)), "gare_key").select(F.col("uic").alias("to_uic"), "nb_poi", "nb_familles")
     return trips.join(sights, "to_uic", "left").select(
         "from_uic", "to_uic", "arrival_s", "return_s", "stay_minutes",
         F.coalesce("nb_poi", F.lit(0)).cast("long").alias("nb_poi"),

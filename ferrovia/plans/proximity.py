@@ -1,8 +1,9 @@
 """Station-POI proximity pairs and the per-station POI aggregates.
 
 The pair table is produced once at the widest radius (50 km) by a grid
-equi-join and carries one flag per radius; the aggregates explode the radii
-only when counting.
+equi-join and carries one flag per radius. Where it is stored anyway, the
+aggregates are counted from it; on their own they are summed from counts per
+grid cell, without building the pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrovia.functions.lookups import OTHER_FAMILY
 from ferrovia.functions.numbers import round_half_even
-from ferrovia.operators.spatial import flat_pairs_within
+from ferrovia.operators.spatial import count_in_circles, flat_pairs_within
 from ferrovia.plans.poi import PoiTables, build_category_dimension
 from ferrovia.plans.stations import StationTables
 
@@ -73,6 +74,18 @@ def count_pois_by_family(proximity: DataFrame, families: DataFrame,
         F.countDistinct("poi_id").alias("nb_poi"))
 
 
+def count_families_in_circles(stations: DataFrame, pois: DataFrame, families: DataFrame, radii) -> DataFrame:
+    """POIs per station, radius and set of families, equal to counting the pairs of ``build_proximity``."""
+    sets = families.groupBy("poi_id").agg(F.array_sort(F.collect_set("famille")).alias("familles"))
+    points = pois.select("poi_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).join(
+        sets, "poi_id", "left").select(
+        "lat", "lon", F.coalesce("familles", F.array(F.lit(OTHER_FAMILY))).alias("familles"),
+        F.col("poi_id").isNotNull().cast("long").alias("nb_poi"))
+    centres = stations.select("gare_key", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    counts = count_in_circles(centres, points, "gare_key", "familles", "nb_poi", radii, lambda km: round_half_even(km, 3))
+    return counts.withColumn("rayon_km", F.col("radius_km").cast("int")).drop("radius_km")
+
+
 def relative_density(dim: DataFrame, counts: DataFrame, radius_km: int = 5) -> DataFrame:
     """POI count within ``radius_km`` relative to the department mean (stations with POIs).
 
@@ -107,19 +120,20 @@ class ProximityTables:
         cats = self.pois.categories()
         return poi_family_sets(cats, build_category_dimension(cats))
 
-    def counts(self, pairs: DataFrame | None = None) -> DataFrame:
-        return count_pois_by_radius(pairs if pairs is not None else self.pairs(), self.families())
-
-    def counts_within(self, dim: DataFrame, radius_km: int) -> DataFrame:
-        """The counts of one radius, from the pairs within that radius only.
-
-        The radius is tested on the distance rounded to metres, so the search goes a metre further.
-        """
-        pairs = build_proximity(dim, self.pois.silver(), radii=(radius_km,), max_radius_km=radius_km + 0.001)
-        return count_pois_by_radius(pairs, self.families(), radii=(radius_km,))
+    def counts(self, dim: DataFrame | None = None, radii=RADII_KM) -> DataFrame:
+        """POIs and distinct families per station and radius."""
+        found = count_families_in_circles(dim if dim is not None else self.stations.dimension(),
+                                          self.pois.silver(), self.families(), radii)
+        return found.groupBy("gare_key", "rayon_km").agg(
+            F.sum("nb_poi").alias("nb_poi"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("familles")))).cast("long").alias("nb_familles"))
 
-    def family_counts(self, pairs: DataFrame | None = None) -> DataFrame:
-        return count_pois_by_family(pairs if pairs is not None else self.pairs(), self.families())
+    def family_counts(self, dim: DataFrame | None = None, radii=FAMILY_RADII_KM) -> DataFrame:
+        """POIs per station, radius and family."""
+        found = count_families_in_circles(dim if dim is not None else self.stations.dimension(),
+                                          self.pois.silver(), self.families(), radii)
+        return (found.withColumn("famille", F.explode("familles")).groupBy("gare_key", "rayon_km", "famille")
+                     .agg(F.sum("nb_poi").alias("nb_poi")))
 
 
 # -------------------------------------------------------------------- jobs
@@ -138,4 +152,4 @@ def poi_family_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def relative_poi_density(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = ProximityTables(spark, base_dir)
     dim = tables.stations.dimension()
-    return relative_density(dim, tables.counts_within(dim, 5))
+    return relative_density(dim, tables.counts(dim, (5,)))

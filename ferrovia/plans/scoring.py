@@ -168,7 +168,7 @@ class ScoreTables:
     def scores(self) -> DataFrame:
         st = self.stations
         dim = materialize(st.dimension())
-        counts = materialize(self.proximity.counts_within(dim, 5))
+        counts = materialize(self.proximity.counts(dim, (5,)))
         peak = build_peak_ridership(dim, st.fact_ridership(dim))
         return build_station_scores(dim, st.regions(), relative_density(dim, counts), counts, peak,
                                     st.fact_accessibility(dim), self.punctuality(dim))

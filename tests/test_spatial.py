@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ferrovia.functions import geo
 from ferrovia.operators.matching import match_text
-from ferrovia.operators.spatial import flat_pairs_within, nearest_target, points_within
+from ferrovia.operators.spatial import _cells, _nearest_cells, count_in_circles, flat_pairs_within, nearest_target, points_within
 
 RNG = random.Random(7)
 
@@ -39,6 +39,8 @@ def test_flat_pairs_equal_brute_force(spark):
     left = spark.createDataFrame(stations, "sid string, lat double, lon double")
     right = spark.createDataFrame(pois, "pid string, lat double, lon double")
     got = {(r.sid, r.pid) for r in flat_pairs_within(left, right, 20.0, ["pid"]).collect()}
+    parts = [(r.sid, r.pid) for r in flat_pairs_within(left, right, 20.0, ["pid"], part_rows=1).collect()]
+    assert sorted(parts) == sorted(got)
     want = set()
     for sid, la, lo in stations:
         for pid, pla, plo in pois:
@@ -50,9 +52,39 @@ def test_flat_pairs_equal_brute_force(spark):
     assert got == want and len(want) > 0
 
 
+def test_circle_counts_equal_brute_force(spark):
+    stations = _points(12, "s", spread=0.6)
+    pois = [(*p, RNG.choice("abc"), RNG.randint(0, 2)) for p in _points(1500, "p", spread=0.8)]
+    # One point exactly on the edge of the smallest circle once its distance is rounded.
+    pois.append(("edge", stations[0][1] + math.degrees(2.0003 / 6371), stations[0][2], "d", 1))
+    radii = (2, 5, 20, 50)
+    left = spark.createDataFrame(stations, "sid string, lat double, lon double")
+    right = spark.createDataFrame(pois, "pid string, lat double, lon double, kind string, n long")
+    counts = count_in_circles(left, right, "sid", "kind", "n", radii, lambda km: F.round(km, 3))
+    got = {(r.sid, r.radius_km, r.kind): r.n for r in counts.collect()}
+    want = {}
+    for sid, la, lo in stations:
+        for _, pla, plo, kind, n in pois:
+            if la is not None and pla is not None:
+                (x1, y1), (x2, y2) = _flat_xy(la, lo), _flat_xy(pla, plo)
+                for r in radii:
+                    if round(math.hypot(x1 - x2, y1 - y2), 3) <= r:
+                        want[sid, r, kind] = want.get((sid, r, kind), 0) + n
+    assert got == want and (stations[0][0], 2, "d") in got
+
+
+def test_far_points_meet_few_targets(spark):
+    targets = spark.createDataFrame([(i, 43 + i % 60 / 10, i // 60 / 10) for i in range(3000)], "tid int, t_lat double, t_lon double")
+    far = spark.createDataFrame([(1, 20.0, -30.0), (2, -33.0, 151.0), (3, 46.0, 8.0)], "qid int, lat double, lon double")
+    cells = _nearest_cells(far, targets, ["qid"])
+    met = cells.join(_cells(targets, "t_lat", "t_lon", 0.2), ["_cx", "_cy"]).groupBy("qid").count().collect()
+    met = {r.qid: r["count"] for r in met}
+    assert 0 < met[1] < 150 and 0 < met[3] < 150 and 0 < met[2] < 1500
+
+
 def test_nearest_target_equals_brute_force(spark):
     targets = _points(15, "t", spread=3.0)
-    pts = _points(60, "q", spread=4.0) + [("far", 60.0, 30.0)]
+    pts = _points(60, "q", spread=4.0) + [("far", 60.0, 30.0), ("south", -45.0, 170.0), ("west", 40.0, -179.0), ("pole", 90.0, 0.0)]
     tdf = spark.createDataFrame([(t, la, lo, la, lo) for t, la, lo in targets],
                                 "tid string, t_lat double, t_lon double, tl double, tn double")
     pdf = spark.createDataFrame(pts, "qid string, lat double, lon double")
