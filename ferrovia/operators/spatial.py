@@ -89,7 +89,7 @@ def flat_pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
 
 # Sides of the square cells of ``count_in_circles`` are powers of two of this many km.
 _SMALLEST_CELL_KM = 1 / 64
-_HALVINGS = 3
+_HALVINGS = 2
 
 
 def count_in_circles(centres: DataFrame, points: DataFrame, key: str, group: str, weight: str,
@@ -107,7 +107,7 @@ def count_in_circles(centres: DataFrame, points: DataFrame, key: str, group: str
                                   for r, fine in levels.items()]))
 
     def side(level: Column) -> Column:
-        return F.pow(F.lit(2.0), level) * _SMALLEST_CELL_KM
+        return F.call_function("shiftleft", F.lit(1), level) * _SMALLEST_CELL_KM
 
     def reach(sign: int) -> Column:
         """Distance from the centre to the nearest (-1) or farthest (1) place of the cell."""
@@ -132,7 +132,7 @@ def count_in_circles(centres: DataFrame, points: DataFrame, key: str, group: str
 
     def at_levels(df: DataFrame, wanted: set[int]) -> DataFrame:
         return df.withColumn("level", F.explode(F.array(*map(F.lit, sorted(wanted))))).withColumns(
-            {c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level"))) for c in ("_cx", "_cy")})
+            {c: F.call_function("shiftright", F.col(c), F.col("level")) for c in ("_cx", "_cy")})
 
     placed = _with_flat_xy(points).select(
         group, weight, F.col("_x").alias("_px"), F.col("_y").alias("_py"),

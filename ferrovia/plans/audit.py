@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -34,8 +35,8 @@ def backward_times(calls: DataFrame) -> DataFrame:
 
 
 def audit_timetable(stops: DataFrame, routes: DataFrame, trips: DataFrame, calls: DataFrame,
-                    calendar: DataFrame) -> DataFrame:
-    """``rule, id``: each trip, service or stop that breaks a rule, once per rule."""
+                    calendar: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
+    """``rule, id``: each trip, service or stop that breaks one of ``rules``, once per rule."""
     calls = calls.withColumn("stop_sequence", F.trim("stop_sequence").try_cast("int"))
     running = calendar.filter("exception_type = '1'").select("service_id").distinct()
     parents = stops.select(F.col("parent_station").alias("stop_id")).filter("stop_id is not null")
@@ -51,7 +52,7 @@ def audit_timetable(stops: DataFrame, routes: DataFrame, trips: DataFrame, calls
         "time_backwards": backward_times(calls),
     }
     return reduce(DataFrame.union, [found[rule].select(F.lit(rule).alias("rule"), F.col(found[rule].columns[0]).alias("id"))
-                                    for rule in RULES]).distinct()
+                                    for rule in rules]).distinct()
 
 
 def offences_per_rule(findings: DataFrame) -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""Travel on one day: how soon each station can be reached, and day trips there and back.
+"""Travel by day: how soon each station can be reached, day trips there and back, and sights in reach of a train.
 
 A ride boards a running trip at one call and leaves it at a later one. Times are seconds after the
 day's midnight.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ferrovia.functions.dates import service_seconds
-from ferrovia.plans.proximity import ProximityTables
+from ferrovia.plans.proximity import ProximityTables, build_proximity
 from ferrovia.plans.service_days import running_days, station_calls
 from ferrovia.plans.timetable import Timetable
 from ferrovia.session import materialize
@@ -19,8 +19,12 @@ def calls_on(tt: Timetable, day: str) -> DataFrame:
     """Distinct calls at stations of the trips that run on ``day`` (``YYYY-MM-DD``)."""
     services = running_days(tt.calendar()).filter(F.col("date") == F.to_date(F.lit(day))).select("service_id")
     running = tt.trips().join(services, "service_id", "left_semi").select("trip_id")
-    calls = tt.stop_times().join(running, "trip_id", "left_semi")
-    return station_calls(calls, tt.stops()).filter("uic is not null").select(
+    return timed_calls(tt.stop_times().join(running, "trip_id", "left_semi"), tt.stops())
+
+
+def timed_calls(calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """Distinct calls at stations with their times in seconds; unusable times are NULL."""
+    return station_calls(calls, stops).filter("uic is not null").select(
         "trip_id", "stop_sequence", "uic", service_seconds("departure_time").alias("departure_s"),
         service_seconds("arrival_time").alias("arrival_s")).distinct()
 
@@ -64,7 +68,39 @@ def returns_by_pair(calls: DataFrame) -> DataFrame:
         "stay_minutes", F.floor((F.col("return_s") - F.col("arrival_s")) / 60))
 
 
+def access_by_day(sights: DataFrame, calls: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Sights (``poi_id, uic``: the stations near each) that can be visited by train, per running day.
+
+    Sights near the same stations share their trains, so these are looked up once per set of stations, summed per
+    service, and only then spread over days and sights.
+    """
+    near = materialize(sights.groupBy("poi_id").agg(F.array_sort(F.collect_set("uic")).alias("stations")), "sight-stations")
+    stations = near.select("stations").distinct().withColumn("uic", F.explode("stations"))
+    trip = Window.partitionBy("trip_id")
+    ends = calls.withColumns({"_first": F.min("stop_sequence").over(trip), "_last": F.max("stop_sequence").over(trip)})
+    visits = ends.groupBy("uic", "trip_id").agg(
+        F.min(F.when(F.expr("stop_sequence > _first"), F.col("arrival_s"))).alias("arrival_s"),
+        F.max(F.when(F.expr("stop_sequence < _last"), F.col("departure_s"))).alias("departure_s"))
+    visits = visits.join(trips.select("trip_id", "service_id").distinct(), "trip_id")
+    by_trip = visits.join(stations, "uic").groupBy("stations", "service_id", "trip_id").agg(
+        F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s"))
+    by_service = by_trip.groupBy("stations", "service_id").agg(
+        F.count("arrival_s").alias("n"), F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s"))
+    by_day = by_service.join(days, "service_id").groupBy("stations", "date").agg(
+        F.sum("n").alias("nb_trips"), F.min("arrival_s").alias("first_arrival_s"), F.max("departure_s").alias("last_departure_s"))
+    return near.join(by_day.filter("last_departure_s > first_arrival_s"), "stations").drop("stations")
+
+
 # -------------------------------------------------------------------- jobs
+def sight_access(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sights within 5 km of a station: trains arriving, first arrival and last departure of every day."""
+    tt, tables = Timetable(spark, base_dir), ProximityTables(spark, base_dir)
+    # The radius is tested on the distance rounded to metres, so the search goes a metre further.
+    pairs = build_proximity(tables.stations.dimension(), tables.pois.silver(), radii=(5,), max_radius_km=5.001)
+    return access_by_day(pairs.filter("dans_5km = 1 and poi_id is not null and uic is not null").select("poi_id", "uic"),
+                         timed_calls(tt.stop_times(), tt.stops()), tt.trips(), running_days(tt.calendar()))
+
+
 def earliest_arrivals(spark: SparkSession, base_dir: str, origin: str = "87000001", day: str = "2026-06-13",
                       start_s: int = 8 * 3600, change_s: int = 600) -> DataFrame:
     """All stations that trains reach from ``origin`` on ``day``, changing as often as needed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from ferrovia.functions.dates import service_seconds
-from ferrovia.plans.day_travel import day_trips, earliest_arrivals, reach_stations, returns_by_pair
+from ferrovia.plans.day_travel import access_by_day, day_trips, earliest_arrivals, reach_stations, returns_by_pair
 
 CALLS = "trip_id string, stop_sequence int, uic string, departure_s bigint, arrival_s bigint"
 
@@ -53,6 +53,27 @@ def test_returns_match_all_rides(spark):
     assert got == expected and got
 
 
+def test_sight_access_matches_all_calls(spark):
+    rows = made_up_calls(9)
+    sights = [("p1", "a"), ("p1", "b"), ("p2", "c"), ("p3", "b"), ("p3", "a"), ("p4", "z")]
+    service = {f"t{i}": f"s{i % 3}" for i in range(25)}
+    days = [("s0", "mon"), ("s1", "mon"), ("s1", "tue"), ("s2", "wed")]
+    expected = {}
+    for poi in {p for p, _ in sights}:
+        near = {u for p, u in sights if p == poi}
+        for day in {d for _, d in days}:
+            today = [r for r in rows if (service[r[0]], day) in days]
+            ends = {t: (min(r[1] for r in today if r[0] == t), max(r[1] for r in today if r[0] == t)) for t in {r[0] for r in today}}
+            arriving = [r for r in today if r[2] in near and r[4] is not None and r[1] > ends[r[0]][0]]
+            leaving = [r[3] for r in today if r[2] in near and r[3] is not None and r[1] < ends[r[0]][1]]
+            if arriving and leaving and max(leaving) > min(r[4] for r in arriving):
+                expected[poi, day] = (len({r[0] for r in arriving}), min(r[4] for r in arriving), max(leaving))
+    got = access_by_day(spark.createDataFrame(sights, "poi_id string, uic string"), spark.createDataFrame(rows, CALLS),
+                        spark.createDataFrame(list(service.items()), "trip_id string, service_id string"),
+                        spark.createDataFrame(days, "service_id string, date string"))
+    assert {(r.poi_id, r.date): (r.nb_trips, r.first_arrival_s, r.last_departure_s) for r in got.collect()} == expected != {}
+
+
 def test_service_times(spark):
     rows = spark.createDataFrame([("7:05:00",), ("25:10:01",), ("",), (None,), ("7:65:00",)], "t string")
     assert [r[0] for r in rows.select(service_seconds("t")).collect()] == [25500, 90601, None, None, None]
