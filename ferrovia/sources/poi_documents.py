@@ -65,8 +65,12 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
 def flatten_parsed(parsed: DataFrame) -> DataFrame:
     """Flatten the output of ``parse_documents``, keeping only parsed documents."""
+    return flatten_all(parsed.filter(F.col("_parsed")))
+
+
+def flatten_all(parsed: DataFrame) -> DataFrame:
+    """Flatten every row of ``parse_documents``' output; a document that is no object has no values of its own."""
     docs_columns = [c for c in parsed.columns if c not in ("_doc", "_parsed")]
-    parsed = parsed.filter(F.col("_parsed"))
     v = F.col("_doc")
     has_contact = _get(v, _CONTACT, "variant").isNotNull()
     street_list = _as_list(v, _ADDRESS + '["schema:streetAddress"]')

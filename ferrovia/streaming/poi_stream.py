@@ -6,8 +6,11 @@ oldest first, parses and flattens them exactly as the batch load does, and
 appends the flat rows to the bronze POI table through the file sink. The
 checkpoint folder records which files were processed and which output files
 were committed, so a query stopped at any point resumes without losing or
-repeating a document. Rejected documents are counted per micro-batch with
-observed metrics (``load_counts`` in the query progress), never written.
+repeating a document.
+
+A rejected document leaves only its ``source_file`` and load time, in a partition of
+its own (``rejected=true``). The sink commits both partitions of a micro-batch together,
+so the counts of all batches stay exact over any number of batches and restarts.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferrovia.sources.poi_documents import FLAT_COLUMNS, flatten_parsed, parse_documents
+from ferrovia.sources.poi_documents import FLAT_COLUMNS, flatten_all, parse_documents
 
 DOCUMENT_SCHEMA = "source_file string, content string, modified_at timestamp"
-METRICS_NAME = "load_counts"
+BRONZE_SCHEMA = ", ".join(f"{c} string" for c in FLAT_COLUMNS) + ", loaded_at timestamp, rejected boolean"
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str,
@@ -28,25 +31,25 @@ def start_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpo
                  .option("maxFilesPerTrigger", files_per_batch)
                  .option("latestFirst", False)
                  .parquet(landing_dir))
-    parsed = parse_documents(docs).observe(
-        METRICS_NAME, F.count(F.lit(1)).alias("files"),
-        F.count_if(~F.col("_parsed")).alias("rejected"))
-    flat = flatten_parsed(parsed).select(*FLAT_COLUMNS)
-    writer = (flat.writeStream.format("parquet").outputMode("append")
+    parsed = parse_documents(docs).withColumn("rejected", ~F.col("_parsed"))
+    kept = [F.when(~F.col("rejected") | F.lit(c == "source_file"), F.col(c)).alias(c) for c in FLAT_COLUMNS]
+    # In a stream, the current time is that of the micro-batch, also when the batch is run again.
+    flat = flatten_all(parsed).select(*kept, F.current_timestamp().alias("loaded_at"), "rejected")
+    writer = (flat.writeStream.format("parquet").outputMode("append").partitionBy("rejected")
                   .option("checkpointLocation", checkpoint_dir).option("path", bronze_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def rejected_per_batch(query: StreamingQuery) -> list[dict]:
-    """(batch id, files, rejected) for the batches the query has reported."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(METRICS_NAME)
-        if metrics:
-            out.append({"batch": progress["batchId"], "files": metrics["files"],
-                        "rejected": metrics["rejected"]})
-    return out
+def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The flat rows of all loaded documents."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).filter(~F.col("rejected")).select(*FLAT_COLUMNS)
+
+
+def batch_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Documents seen and rejected in each micro-batch so far, by its load time."""
+    return (spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).groupBy("loaded_at")
+                 .agg(F.count("*").alias("files"), F.count_if("rejected").alias("rejected")))
 
 
 def ingest_until_drained(spark: SparkSession, landing_dir: str, bronze_dir: str,
@@ -56,4 +59,4 @@ def ingest_until_drained(spark: SparkSession, landing_dir: str, bronze_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(", ".join(f"{c} string" for c in FLAT_COLUMNS)).parquet(bronze_dir)
+    return read_bronze(spark, bronze_dir)

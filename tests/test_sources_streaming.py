@@ -11,7 +11,7 @@ from ferrovia.sources.gtfs_archive import read_gtfs_archive
 from ferrovia.sources.poi_documents import read_document_files
 from ferrovia.sources.snapshot import (latest_complete_run, mark_complete, new_run, read_current,
                                        write_snapshot)
-from ferrovia.streaming.poi_stream import ingest_until_drained, rejected_per_batch, start_ingest
+from ferrovia.streaming.poi_stream import batch_counts, ingest_until_drained, start_ingest
 
 
 def test_gtfs_archive_round_trip(spark, scratch):
@@ -82,4 +82,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     query.awaitTermination()
     final = ingest_until_drained(spark, landing, bronze, ckpt)
     assert sorted(r.source_file for r in final.collect()) == ["a.json", "c.json"]
-    assert all(b["rejected"] == 0 for b in rejected_per_batch(query))
+    assert query.exception() is None
+    # Made-up rejects: an empty file and a list, each in a batch of its own.
+    _deliver(spark, landing, [("d.json", "", t), ("e.json", json.dumps({"@id": "poi:e"}), t)])
+    _deliver(spark, landing, [("f.json", '[{"@id": "poi:f"}]', t)])
+    final = ingest_until_drained(spark, landing, bronze, ckpt)
+    assert sorted((r.source_file, r.id) for r in final.collect()) == [(f"{k}.json", f"poi:{k}") for k in "ace"]
+    counts = batch_counts(spark, bronze).orderBy("loaded_at").collect()
+    assert [(r.files, r.rejected) for r in counts] == [(2, 1), (1, 0), (2, 1), (1, 1)]
