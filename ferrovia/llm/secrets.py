@@ -51,10 +51,18 @@ class Automaton:
         begins = (np.cumsum(lengths) - lengths)[order]
         left = len(strings) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
         state, total = np.zeros(len(strings), dtype=np.int64), np.zeros(len(strings))
-        for step, n in enumerate(left.tolist()):
+        together = int(np.count_nonzero(left > 8))
+        for step, n in enumerate(left[:together].tolist()):
             symbol = symbols[begins[:n] + step]
             total[:n] += self.log_share[state[:n], symbol]
             state[:n] = self.following[state[:n], symbol]
+        following, log_share = self.following.tolist(), self.log_share.tolist()
+        for i in range(int(left[together]) if together < len(left) else 0):  # the few longest strings, one by one
+            at, value = int(state[i]), float(total[i])
+            for symbol in symbols[begins[i] + together:begins[i] + lengths[order[i]]].tolist():
+                value += log_share[at][symbol]
+                at = following[at][symbol]
+            state[i], total[i] = at, value
         result = np.empty(len(strings))
         result[order] = total + self.log_share[state, -1]
         return result
@@ -156,7 +164,7 @@ def _scan(joined: bytes) -> tuple[list[tuple[int, int, int, bytes]], list[tuple[
     for begin, end in runs[free].tolist():
         string = joined[begin:end]
         begin, end = end - len(string.lstrip(b".=-/")), begin + len(string.rstrip(b".-/"))
-        if _SHORTEST <= end - begin <= _LONGEST:
+        if end - begin >= _SHORTEST:
             others.append((begin, end))
     return found, others
 
@@ -178,6 +186,7 @@ class SecretFormats:
 def fit_secret_formats(docs: DataFrame, sample: int = 1000, fewest: int = 20, margin: float = 12.0) -> SecretFormats:
     """Infer the formats of credentials from up to ``sample`` distinct ones of each kind and as many ordinary strings.
 
+    Formats are learned from strings of up to 256 characters; strings of any length are judged by them.
     Kinds with fewer than ``fewest`` credentials are left out. A string counts as a credential if it is e^``margin``
     times likelier as one.
     """
@@ -186,7 +195,8 @@ def fit_secret_formats(docs: DataFrame, sample: int = 1000, fewest: int = 20, ma
         for batch in text_batches(batches, limit=2 << 20):
             joined = b"\n".join(as_bytes(batch.column("text")))
             found, others = _scan(joined)
-            values = {(kind, value[:_LONGEST]) for _, kind, _, value in found} | {(3, joined[a:b]) for a, b in others}
+            values = {(kind, value[:_LONGEST]) for _, kind, _, value in found} | {
+                (3, joined[a:b]) for a, b in others if b - a <= _LONGEST}
             kinds, strings = zip(*values) if values else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(strings, pa.binary())],
                                              names=["kind", "value"])
