@@ -6,7 +6,7 @@ curated factors form a table of bounded size that is safe to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrovia.functions.lookups import COMPARISON_MODES, CURATED_FACTORS, lookup_frame
 from ferrovia.functions.numbers import round_half_up, to_number
@@ -91,31 +91,33 @@ def missing_mode_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ journey comparison
-def compare_journey_emissions(journeys: DataFrame, factors: DataFrame,
-                              journey_key: list[str]) -> DataFrame:
-    """Per journey and mode: grams, kg, whether it is the journey's own mode.
-
-    ``journeys`` carries ``train_mode``, ``od_distance_m`` and ``gc_distance_m``
-    plus its key columns. Modes are the journey's own, then car, coach and
-    plane; repeats and modes without a factor are skipped, and ``pos``
-    numbers the kept ones from 0.
+def with_comparison(journeys: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``comparison``, the emissions of each journey by its own mode and by others, and ``distance_km``.
+
+    ``journeys`` carries ``train_mode``, ``od_distance_m`` and ``gc_distance_m``. Modes are the journey's own, then
+    car, coach and plane; repeats and modes without a factor are skipped, and ``pos`` numbers the kept ones from 0.
+    The few factors travel with the journeys, so no journey is shuffled.
     """
-    fac = F.broadcast(factors.select(F.col("mode").alias("_mode"), F.col("mode_label").alias("label"),
-                                     "gco2e_per_km", "distance_basis"))
-    keys = [c for c in journeys.columns]
+    table = factors.agg(F.collect_list(F.struct("mode", "mode_label", "gco2e_per_km", "distance_basis")).alias("_factors"))
     candidates = F.array_distinct(F.array(F.col("train_mode"), *[F.lit(m) for m in COMPARISON_MODES]))
-    exploded = journeys.select(*keys, F.posexplode(candidates).alias("_order", "_mode"))
-    priced = exploded.join(fac, "_mode")
+    kept = F.flatten(F.transform(candidates, lambda m: F.filter("_factors", lambda f: f["mode"] == m)))
     rail_km = F.coalesce(F.col("od_distance_m"), F.lit(0.0)) / F.lit(1000.0)
     direct_km = F.coalesce(F.col("gc_distance_m"), F.lit(0.0)) / F.lit(1000.0)
-    km = (F.when(F.col("distance_basis") == "rail", rail_km)
-           .when(F.col("distance_basis") == "road", F.lit(1.3) * direct_km)
-           .otherwise(direct_km))
-    grams = km * F.col("gco2e_per_km")
-    pos = F.row_number().over(Window.partitionBy(*journey_key).orderBy("_order")) - 1
-    return priced.select(
-        *keys, pos.cast("int").alias("pos"), F.col("_mode").alias("mode"), "label",
-        F.round(grams, 0).cast("long").alias("grams_rounded"),
-        F.round(grams / F.lit(1000.0), 2).alias("kg"),
-        (F.col("_mode") == F.col("train_mode")).alias("is_trip"),
-        F.round(rail_km, 1).alias("distance_km"))
+
+    def priced(factor, pos):
+        km = (F.when(factor["distance_basis"] == "rail", rail_km)
+               .when(factor["distance_basis"] == "road", F.lit(1.3) * direct_km)
+               .otherwise(direct_km))
+        grams = km * factor["gco2e_per_km"]
+        return F.struct(pos.cast("int").alias("pos"), factor["mode"].alias("mode"), factor["mode_label"].alias("label"),
+                        F.round(grams, 0).cast("long").alias("grams_rounded"),
+                        F.round(grams / F.lit(1000.0), 2).alias("kg"),
+                        (factor["mode"] == F.col("train_mode")).alias("is_trip"))
+
+    return journeys.crossJoin(F.broadcast(table)).withColumns(
+        {"comparison": F.transform(kept, priced), "distance_km": F.round(rail_km, 1)}).drop("_factors")
+
+
+def compare_journey_emissions(journeys: DataFrame, factors: DataFrame, journey_key: list[str]) -> DataFrame:
+    """One row per journey (``journey_key``) and mode of its comparison."""
+    return with_comparison(journeys, factors).select(*journey_key, F.inline("comparison"), "distance_km")
