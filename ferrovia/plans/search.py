@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ferrovia.functions import geo, gtfs_ids
 from ferrovia.operators.matching import match_text
 from ferrovia.operators.spatial import nearest_target, points_within
-from ferrovia.plans.carbon import checked_emission_factors, compare_journey_emissions, \
-    passenger_factor_rows
+from ferrovia.plans.carbon import checked_emission_factors, compare_journey_emissions, passenger_factor_rows, \
+    with_comparison
 from ferrovia.plans.patterns import TripPatterns
 from ferrovia.plans.poi import PoiTables
-from ferrovia.plans.timetable import Timetable, build_transport_modes, counting_calls
+from ferrovia.plans.timetable import Timetable, counting_calls
 from ferrovia.session import materialize
 
 DEFAULT_TIME = "00:00"
@@ -34,10 +34,12 @@ NEARBY_LIMIT = 100
 TRIP_LIMIT = 50
 
 JOURNEY_KEY = ["request_id", "trip_id", "dep_seq", "arr_seq"]
+JOURNEY_COLUMNS = [*JOURNEY_KEY, "train_number", "train_mode", "mode_label", "line", "line_name", "departure_date",
+                   "departure_time", "arrival_time", "gc_distance_m"]
 
 
-def _top_per_request(df: DataFrame, order, limit: int) -> DataFrame:
-    w = Window.partitionBy("request_id").orderBy(*order)
+def _top_per_group(df: DataFrame, group: list[str], order, limit: int) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= limit).drop("_rn")
 
 
@@ -62,7 +64,7 @@ def suggest_names(requests: DataFrame, names: DataFrame, name_col: str,
     req = requests.filter(F.length("q") >= min_chars).select("request_id", F.col("q").alias("_q"))
     distinct_names = names.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
     hits = match_text(req, "_q", distinct_names, name_col).select("request_id", name_col).distinct()
-    return _top_per_request(hits, [F.col(name_col).asc()], limit)
+    return _top_per_group(hits, ["request_id"], [F.col(name_col).asc()], limit)
 
 
 def pois_around(centres: DataFrame, pois: DataFrame, limit: int = NEARBY_LIMIT) -> DataFrame:
@@ -71,7 +73,7 @@ def pois_around(centres: DataFrame, pois: DataFrame, limit: int = NEARBY_LIMIT)
                       F.col("longitude").alias("lon"))
     pairs = points_within(centres, pts, ["poi_id"])
     pairs = pairs.withColumn("distance_metres", F.round(F.col("distance_m"), 0).cast("long"))
-    top = _top_per_request(pairs, [F.col("distance_metres").asc(), F.col("poi_id").asc()], limit)
+    top = _top_per_group(pairs, ["request_id"], [F.col("distance_metres").asc(), F.col("poi_id").asc()], limit)
     return top.select("request_id", "poi_id", "nom_fr", "commune", "distance_metres",
                       geo.point_geojson(F.col("lon"), F.col("lat")).alias("geojson"))
 
@@ -131,89 +133,92 @@ class Network:
     def patterns(self) -> TripPatterns:
         return self.tt.patterns
 
+    def with_modes(self, trips: DataFrame) -> DataFrame:
+        """Add ``train_mode`` and ``mode_label`` to rows whose ``trip_id`` has a path."""
+        parsed = trips.withColumns({"prefix": gtfs_ids.trip_prefix("trip_id"), "code": gtfs_ids.trip_code("trip_id")})
+        joined = parsed.join(self.tt.modes().select("prefix", "code", F.col("train_mode").alias("_m"),
+                                                    F.col("full_name").alias("_n")), ["prefix", "code"], "left")
+        fallback = F.when(F.col("prefix") == "R", F.lit("autocar")).otherwise(F.lit("ter"))
+        return joined.withColumns({
+            "train_mode": F.coalesce("_m", fallback),
+            "mode_label": F.coalesce("_n", F.concat("prefix", F.lit(":"), "code"), F.lit("inconnu"))}).drop(
+            "prefix", "code", "_m", "_n")
+
     def trip_modes(self) -> DataFrame:
         """(trip_id, train_mode, mode_label) for every trip that has a path."""
-        paths = self.patterns.trips_through(self.stops).select("trip_id")
-        modes = build_transport_modes(paths, self.patterns.first_platforms())
-        parsed = paths.select("trip_id", gtfs_ids.trip_prefix("trip_id").alias("prefix"),
-                              gtfs_ids.trip_code("trip_id").alias("code"))
-        joined = parsed.join(modes.select("prefix", "code", F.col("train_mode").alias("_m"),
-                                          F.col("full_name").alias("_n")), ["prefix", "code"], "left")
-        fallback = F.when(F.col("prefix") == "R", F.lit("autocar")).otherwise(F.lit("ter"))
-        return joined.select("trip_id", F.coalesce("_m", fallback).alias("train_mode"),
-                             F.coalesce("_n", F.concat("prefix", F.lit(":"), "code"), F.lit("inconnu"))
-                              .alias("mode_label"))
+        return self.with_modes(self.patterns.trips_through(self.stops).select("trip_id"))
 
     def running_services(self) -> DataFrame:
         return (self.tt.calendar().filter(F.col("exception_type") == 1)
                     .select("service_id", F.col("date").alias("_run_date")).distinct())
 
 
-def find_direct_trips(requests: DataFrame, net: Network, limit: int = TRIP_LIMIT) -> DataFrame:
-    """Direct trips per request: board at a matching stop at or after the time, alight later."""
-    stops = net.stops.select("stop_id", "stop_name")
-    req = requests.select("request_id", "departure", "arrival",
-                          F.col("date").try_cast("date").alias("departure_date"),
-                          F.concat(F.coalesce(F.col("time"), F.lit(DEFAULT_TIME)), F.lit(":00"))
-                           .alias("_after"))
-    dep_stops = match_text(req.select("request_id", "departure"), "departure", stops, "stop_name") \
-        .select("request_id", "stop_id")
-    arr_stops = match_text(req.select("request_id", "arrival"), "arrival", stops, "stop_name") \
-        .select("request_id", "stop_id")
-    places = net.patterns.places()
-    boarding = places.join(dep_stops, "stop_id").select(
-        "request_id", "pattern_id", F.col("place").alias("_dep"), F.col("stop_sequence").alias("dep_seq"),
-        F.col("stop_id").alias("dep_stop"))
-    alighting = places.join(arr_stops, "stop_id").select(
-        "request_id", "pattern_id", F.col("place").alias("_arr"), F.col("stop_sequence").alias("arr_seq"),
-        F.col("stop_id").alias("arr_stop"))
-    legs = (boarding.join(alighting, ["request_id", "pattern_id"]).filter(F.col("arr_seq") > F.col("dep_seq"))
-                    .join(req.select("request_id", "departure_date", "_after"), "request_id"))
-    days = req.select("departure_date").distinct()
-    running = net.running_services().withColumnRenamed("_run_date", "departure_date").join(days, "departure_date")
+def _find_journeys(requests: DataFrame, net: Network, limit: int) -> DataFrame:
+    """The rows of ``find_direct_trips`` with the ``pattern_id`` of each trip.
+
+    Texts are looked up once, however many requests share them, and boarding and alighting places meet
+    within their pattern. So the work follows the trips between the places asked for, not requests times trips.
+    """
+    req = requests.filter("request_id is not null").select(
+        "request_id", "departure", "arrival", F.col("date").try_cast("date").alias("departure_date"),
+        F.concat(F.coalesce(F.col("time"), F.lit(DEFAULT_TIME)), F.lit(":00")).alias("_after")).distinct()
+    search = ["departure", "arrival", "departure_date", "_after"]
+    searches = req.select(*search).distinct()
+
+    def places_of(text: str, end: str) -> DataFrame:
+        stops = match_text(req.select(text).distinct(), text, net.stops.select("stop_id", "stop_name"), "stop_name")
+        return net.patterns.places().join(stops.select(text, "stop_id"), "stop_id").select(
+            text, "pattern_id", F.col("stop_sequence").alias(f"{end}_seq"),
+            F.struct("place", "stop_id").alias(f"_{end}"))
+
+    legs = (places_of("departure", "dep").join(places_of("arrival", "arr"), "pattern_id").filter("arr_seq > dep_seq")
+            .join(searches.select("departure", "arrival").distinct(), ["departure", "arrival"], "left_semi")
+            .groupBy("pattern_id", "departure", "arrival", "dep_seq", "arr_seq")
+            .agg(F.collect_set("_dep").alias("_deps"), F.collect_set("_arr").alias("_arrs")))
+    days = (net.running_services().join(searches.select(F.col("departure_date").alias("_run_date")).distinct(), "_run_date")
+            .groupBy("service_id").agg(F.collect_set("_run_date").alias("_days")))
     routes = net.tt.routes().select("route_id", F.col("route_short_name").alias("line"),
                                     F.col("route_long_name").alias("line_name"))
-    trips = net.patterns.trips.withColumnRenamed("trip_headsign", "train_number").join(running, "service_id")
-    cand = (legs.join(trips, ["pattern_id", "departure_date"])
-                .withColumns({"departure_time": F.get("times", "_dep")["departure_time"],
-                              "arrival_time": F.get("times", "_arr")["arrival_time"]})
-                .filter(F.col("departure_time") >= F.col("_after"))
-                .groupBy(*JOURNEY_KEY, "departure_date", "train_number", "route_id").agg(
-                    *[F.min(c).alias(c) for c in ("departure_time", "arrival_time", "dep_stop", "arr_stop")])
-                .join(routes, "route_id"))
-    top = _top_per_request(cand, [F.col("departure_time").asc(), F.col("trip_id").asc(),
-                                  F.col("dep_seq").asc(), F.col("arr_seq").asc()], limit)
-    top = top.join(net.trip_modes(), "trip_id")
+    trips = net.patterns.trips.select("trip_id", "pattern_id", "service_id", "route_id", "times",
+                                      F.col("trip_headsign").alias("train_number")).join(days, "service_id")
+    # A repeated call has several places under one sequence number.
+    boarded = F.filter(F.transform("_deps", lambda d: F.struct(
+        F.get("times", d["place"])["departure_time"].alias("t"), d["stop_id"].alias("stop_id"))),
+        lambda d: d["t"] >= F.col("_after"))
+    found = (legs.join(trips, "pattern_id").join(searches, ["departure", "arrival"])
+             .filter(F.array_contains("_days", F.col("departure_date"))).withColumn("_boarded", boarded)
+             .filter(F.size("_boarded") > 0).join(routes, "route_id")
+             .select(*search, "trip_id", "pattern_id", "dep_seq", "arr_seq", "train_number", "line", "line_name",
+                     F.array_min("_boarded.t").alias("departure_time"),
+                     F.array_min(F.transform("_arrs", lambda a: F.get("times", a["place"])["arrival_time"]))
+                      .alias("arrival_time"),
+                     F.array_min("_boarded.stop_id").alias("dep_stop"), F.array_min("_arrs.stop_id").alias("arr_stop")))
+    top = _top_per_group(found, search, [F.col("departure_time").asc(), F.col("trip_id").asc(),
+                                         F.col("dep_seq").asc(), F.col("arr_seq").asc()], limit)
+    top = net.with_modes(top)
     pos = net.stops.select("stop_id", "stop_lat", "stop_lon")
     top = (top.join(pos.select(F.col("stop_id").alias("dep_stop"), F.col("stop_lat").alias("_dla"),
                                F.col("stop_lon").alias("_dlo")), "dep_stop")
               .join(pos.select(F.col("stop_id").alias("arr_stop"), F.col("stop_lat").alias("_ala"),
                                F.col("stop_lon").alias("_alo")), "arr_stop"))
     top = geo.with_geodesic_m(top, "_dla", "_dlo", "_ala", "_alo", "gc_distance_m")
-    return top.select("request_id", "trip_id", "dep_seq", "arr_seq", "train_number", "train_mode",
-                      "mode_label", "line", "line_name", "departure_date", "departure_time",
-                      "arrival_time", "gc_distance_m")
+    return top.join(req, search).select(*JOURNEY_COLUMNS, "pattern_id")
 
 
-def journey_paths(journeys: DataFrame, net: Network) -> DataFrame:
-    """Path between boarding and alighting calls (inclusive) as GeoJSON, with its length."""
-    trips = net.patterns.trips.select("trip_id", "pattern_id")
-    segment = (journeys.select(*JOURNEY_KEY).join(trips, "trip_id").join(net.patterns.patterns, "pattern_id")
-               .select(*JOURNEY_KEY, F.explode("stops").alias("_s")).select(*JOURNEY_KEY, "_s.*")
-               .filter(F.col("stop_sequence").between(F.col("dep_seq"), F.col("arr_seq"))))
-    segment = counting_calls(segment, net.stops)
-    paths = geo.path_aggregate(segment, JOURNEY_KEY, "stop_sequence", "stop_lat", "stop_lon",
-                               "od_distance_m")
-    return paths.select(*JOURNEY_KEY, geo.line_geojson(F.col("geom")).alias("trip_geojson"),
-                        "od_distance_m")
+def find_direct_trips(requests: DataFrame, net: Network, limit: int = TRIP_LIMIT) -> DataFrame:
+    """Direct trips per request: board at a matching stop at or after the time, alight later."""
+    return _find_journeys(requests, net, limit).select(*JOURNEY_COLUMNS)
 
 
-def journey_emissions(journeys: DataFrame, segments: DataFrame, factors: DataFrame) -> DataFrame:
-    base = journeys.select(*JOURNEY_KEY, "train_mode", "gc_distance_m").join(
-        segments.select(*JOURNEY_KEY, "od_distance_m"), JOURNEY_KEY, "left")
-    out = compare_journey_emissions(base, factors, JOURNEY_KEY)
-    return out.select(*JOURNEY_KEY, "pos", "mode", "label", "grams_rounded", "kg", "is_trip",
-                      "distance_km")
+def _with_paths(journeys: DataFrame, net: Network) -> DataFrame:
+    """Add ``trip_geojson`` and ``od_distance_m``, worked out once for all trips of a pattern between two calls."""
+    part = ["pattern_id", "dep_seq", "arr_seq"]
+    segment = (journeys.select(*part).distinct().join(net.patterns.patterns, "pattern_id")
+               .select(*part, F.explode("stops").alias("_s")).select(*part, "_s.*")
+               .filter(F.col("stop_sequence").between(F.col("dep_seq"), F.col("arr_seq"))))
+    paths = geo.path_aggregate(counting_calls(segment, net.stops), part, "stop_sequence", "stop_lat", "stop_lon",
+                               "od_distance_m")
+    return journeys.join(paths.select(*part, geo.line_geojson(F.col("geom")).alias("trip_geojson"), "od_distance_m"), part)
 
 
 def run_search(requests: DataFrame, net: Network, stations: DataFrame, pois: DataFrame | None,
@@ -225,15 +230,11 @@ def run_search(requests: DataFrame, net: Network, stations: DataFrame, pois: Dat
     ``pois`` None the POI list is NULL. ``centres`` (request_id, c_lat, c_lon)
     overrides the POI search centre.
     """
-    journeys = materialize(find_direct_trips(requests, net))
-    segments = journey_paths(journeys, net)
-    comp = journey_emissions(journeys, segments, factors)
-    comp_agg = comp.groupBy(*JOURNEY_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "mode", "label", "grams_rounded", "kg", "is_trip")))
-         .alias("comparison"),
-        F.max(F.when(F.col("is_trip"), F.col("kg"))).alias("co2_kg"),
-        F.first("distance_km").alias("distance_km"))
-    trips = journeys.join(segments, JOURNEY_KEY, "left").join(comp_agg, JOURNEY_KEY, "left")
+    journeys = materialize(_find_journeys(requests, net, TRIP_LIMIT), "journeys")
+    trips = with_comparison(_with_paths(journeys, net), factors)
+    own = F.filter("comparison", lambda c: c["is_trip"])
+    trips = trips.select(*JOURNEY_COLUMNS, "trip_geojson", "od_distance_m", "comparison",
+                         F.array_max(F.transform(own, lambda c: c["kg"])).alias("co2_kg"), "distance_km")
     station = locate_stations(requests.select("request_id", "arrival"), stations, "arrival")
     station = station.select("request_id", F.struct("stop_id", "stop_name", "lon", "lat").alias("arrival_station"))
     out = requests.select("request_id").join(trips, "request_id", "left").join(station, "request_id", "left")
@@ -308,15 +309,17 @@ def direct_trips(spark: SparkSession, base_dir: str, requests: DataFrame) -> Dat
 
 
 def journey_segments(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """Path between boarding and alighting calls (inclusive) of each direct trip as GeoJSON, with its length."""
     net = SearchContext(spark, base_dir).network()
-    return journey_paths(find_direct_trips(requests, net), net)
+    journeys = materialize(_find_journeys(requests, net, TRIP_LIMIT), "journeys")
+    return _with_paths(journeys, net).select(*JOURNEY_KEY, "trip_geojson", "od_distance_m")
 
 
 def compare_emissions(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
     ctx = SearchContext(spark, base_dir)
     net = ctx.network()
-    journeys = materialize(find_direct_trips(requests, net))
-    return journey_emissions(journeys, journey_paths(journeys, net), ctx.factors())
+    journeys = materialize(_find_journeys(requests, net, TRIP_LIMIT), "journeys")
+    return compare_journey_emissions(_with_paths(journeys, net), ctx.factors(), JOURNEY_KEY)
 
 
 def search_journeys(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:

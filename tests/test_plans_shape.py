@@ -41,3 +41,14 @@ def test_per_request_limit_is_cut_before_the_shuffle(spark, sf0001):
                                 "request_id bigint, departure string, arrival string, date string, time string")
     text = plan_text(find_direct_trips(req, Network(Timetable(spark, sf0001))))
     assert "WindowGroupLimit" in text
+
+
+def test_places_meet_within_their_pattern_not_per_request(spark, sf0001):
+    from ferrovia.plans.search import Network, find_direct_trips
+    from ferrovia.plans.timetable import Timetable
+    req = spark.createDataFrame([(1, "a", "b", "2026-06-02", "06:00")],
+                                "request_id bigint, departure string, arrival string, date string, time string")
+    text = plan_text(find_direct_trips(req, Network(Timetable(spark, sf0001))))
+    joins = [line for line in text.split("\n") if "Join [" in line]
+    assert any("pattern_id" in j for j in joins)
+    assert not any("request_id" in j and "pattern_id" in j for j in joins)
