@@ -52,3 +52,12 @@ def test_places_meet_within_their_pattern_not_per_request(spark, sf0001):
     joins = [line for line in text.split("\n") if "Join [" in line]
     assert any("pattern_id" in j for j in joins)
     assert not any("request_id" in j and "pattern_id" in j for j in joins)
+
+
+def test_paths_are_built_per_pattern(spark, sf0001):
+    from ferrovia.plans.search import Network, _with_paths
+    from ferrovia.plans.timetable import Timetable
+    net = Network(Timetable(spark, sf0001))
+    journeys = net.patterns.trips.selectExpr("1L as request_id", "trip_id", "pattern_id", "1 as dep_seq", "2 as arr_seq")
+    windows = [line for line in plan_text(_with_paths(journeys, net)).split("\n") if "Window [" in line]
+    assert windows and all("pattern_id" in w and "trip_id" not in w for w in windows)
