@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ferrovia.functions import geo, gtfs_ids
 from ferrovia.operators.matching import match_text
-from ferrovia.operators.spatial import nearest_target, points_within
+from ferrovia.operators.spatial import nearest_target, points_within, radius_to_nearest
 from ferrovia.plans.carbon import checked_emission_factors, compare_journey_emissions, passenger_factor_rows, \
     with_comparison
 from ferrovia.plans.patterns import TripPatterns
@@ -69,9 +69,12 @@ def suggest_names(requests: DataFrame, names: DataFrame, name_col: str,
 
 def pois_around(centres: DataFrame, pois: DataFrame, limit: int = NEARBY_LIMIT) -> DataFrame:
     """POIs within each centre's radius, nearest first (whole metres, then id), at most ``limit``."""
-    pts = pois.select("poi_id", "nom_fr", "commune", F.col("latitude").alias("lat"),
-                      F.col("longitude").alias("lon"))
-    pairs = points_within(centres, pts, ["poi_id"])
+    pts = materialize(pois.select("poi_id", "nom_fr", "commune", F.col("latitude").alias("lat"),
+                                  F.col("longitude").alias("lon")), "poi-places")
+    centres = materialize(centres, "centres")
+    # Whole metres decide, so a rival of the last one may be half a metre farther.
+    near = radius_to_nearest(centres, pts, limit, slack_m=1.0)
+    pairs = points_within(near, pts, ["poi_id"])
     pairs = pairs.withColumn("distance_metres", F.round(F.col("distance_m"), 0).cast("long"))
     top = _top_per_group(pairs, ["request_id"], [F.col("distance_metres").asc(), F.col("poi_id").asc()], limit)
     return top.select("request_id", "poi_id", "nom_fr", "commune", "distance_metres",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ferrovia.functions import geo
 from ferrovia.operators.matching import match_text
-from ferrovia.operators.spatial import _cells, _nearest_cells, count_in_circles, flat_pairs_within, nearest_target, points_within
+from ferrovia.operators.spatial import _cells, _nearest_cells, count_in_circles, flat_pairs_within, nearest_target, points_within, radius_to_nearest
 
 RNG = random.Random(7)
 
@@ -101,6 +101,23 @@ def test_nearest_target_equals_brute_force(spark):
         assert abs(got[qid][1] - d[best]) < 1e-6
 
 
+def test_nearest_in_a_smaller_circle(spark):
+    rng = random.Random(8)
+    points = [(f"p{i}", 46 + rng.gauss(0, 0.03), 2 + rng.gauss(0, 0.03)) for i in range(600)]
+    centres = [(1, 46.0, 2.0, 20000.0), (2, 46.1, 2.1, 20000.0), (3, 47.0, 3.0, 5000.0)]
+    cdf = spark.createDataFrame(centres, "request_id int, c_lat double, c_lon double, radius_m double")
+    pdf = spark.createDataFrame(points, "pid string, lat double, lon double")
+    near = radius_to_nearest(cdf, pdf, 20)
+    radius = {r.request_id: r.radius_m for r in near.collect()}
+    assert radius[1] < 10000 and radius[3] == 5000
+    found = {}
+    for r in points_within(near, pdf, ["pid"]).collect():
+        found.setdefault(r.request_id, []).append((r.distance_m, r.pid))
+    for i, lat, lon, limit in centres:
+        every = sorted((geo.vincenty_m([lat], [lon], [a], [b])[0], p) for p, a, b in points)
+        assert [p for _, p in sorted(found.get(i, []))[:20]] == [p for d, p in every if d <= limit][:20]
+
+
 def test_points_within_equals_brute_force(spark):
     centres = [(1, 46.0, 2.0, 1000.0), (2, 46.3, 2.2, 30000.0), (3, 45.5, 1.5, 150000.0)]
     pts = _points(200, "p", spread=1.5)
