@@ -48,20 +48,22 @@ def gram_index(names: DataFrame, name_col: str, part_rows: int = PART_ROWS) -> t
     Parts hold about ``part_rows`` names each.
     """
     distinct_names = names.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
-    grams = (distinct_names.withColumn("_gram", F.explode(_name_grams(F.col(name_col))))
+    # A few long names make many n-grams, so they are dealt to all tasks first.
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    grams = (distinct_names.repartition(tasks, name_col).withColumn("_gram", F.explode(_name_grams(F.col(name_col))))
                            .filter(F.length("_gram") <= GRAM))
     sizes = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_names")).withColumn(
         "_parts", F.ceil(F.col("_names") / part_rows).cast("int"))
     frequent = sizes.filter("_parts > 1").select("_gram", "_parts")
     part = F.pmod(F.xxhash64(name_col), F.coalesce("_parts", F.lit(1))).cast("int")
-    return grams.join(frequent, "_gram", "left").withColumn("_part", part).drop("_parts"), sizes
+    return grams.join(F.broadcast(frequent), "_gram", "left").withColumn("_part", part).drop("_parts"), sizes
 
 
 def match_text(requests: DataFrame, text_col: str, names: DataFrame, name_col: str,
-               part_rows: int = PART_ROWS) -> DataFrame:
+               part_rows: int = PART_ROWS, smallest: bool = False) -> DataFrame:
     """Pairs of request rows and name rows where the name contains the request text.
 
-    Requests with a NULL text match nothing. Column names of the two inputs
+    With ``smallest`` only the smallest matching name of each text counts. Requests with a NULL text match nothing. Column names of the two inputs
     must not overlap.
     """
     index, sizes = gram_index(names, name_col, part_rows)
@@ -71,5 +73,10 @@ def match_text(requests: DataFrame, text_col: str, names: DataFrame, name_col: s
               .groupBy(text_col).agg(F.min(size).alias("_r"))
               .filter("_r.n > 0")  # else no name has the n-gram
               .select(text_col, "_r._gram", F.explode(F.sequence(F.lit(0), F.col("_r._parts") - 1)).alias("_part")))
-    hits = rarest.join(index, ["_gram", "_part"]).filter(contains_text(F.col(name_col), F.col(text_col)))
+    # There are few different n-grams of this length, however many names there are.
+    wanted = F.broadcast(rarest.select("_gram").distinct())
+    hits = rarest.join(index.join(wanted, "_gram", "left_semi"), ["_gram", "_part"]).filter(
+        contains_text(F.col(name_col), F.col(text_col)))
+    if smallest:
+        hits = hits.groupBy(text_col).agg(F.min(name_col).alias(name_col))
     return requests.join(hits.select(text_col, name_col), text_col).join(names, name_col)

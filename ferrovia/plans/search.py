@@ -53,7 +53,7 @@ def stations_of(stops: DataFrame) -> DataFrame:
 def locate_stations(requests: DataFrame, stations: DataFrame, text_col: str = "name") -> DataFrame:
     """Per request, the matching station with the smallest name, then id."""
     hits = match_text(requests.select("request_id", F.col(text_col).alias("_text")), "_text",
-                      stations, "stop_name")
+                      stations, "stop_name", smallest=True)
     best = hits.groupBy("request_id").agg(F.min(F.struct("stop_name", "stop_id", "lon", "lat")).alias("_b"))
     return best.select("request_id", "_b.stop_id", "_b.stop_name", "_b.lon", "_b.lat")
 
@@ -92,9 +92,9 @@ def pois_near_named_station(requests: DataFrame, stations: DataFrame, pois: Data
 
 def locate_pois(requests: DataFrame, pois: DataFrame, text_col: str = "poi") -> DataFrame:
     """Per request, the POI whose name matches, smallest name then id."""
-    names = pois.select("poi_id", "nom_fr", "latitude", "longitude").filter(F.col("nom_fr").isNotNull())
+    names = materialize(pois.select("poi_id", "nom_fr", "latitude", "longitude").filter("nom_fr is not null"), "poi-names")
     hits = match_text(requests.select("request_id", F.col(text_col).alias("_text")), "_text",
-                      names, "nom_fr")
+                      names, "nom_fr", smallest=True)
     best = hits.groupBy("request_id").agg(
         F.min(F.struct("nom_fr", "poi_id", "latitude", "longitude")).alias("_b"))
     return best.select("request_id", "_b.poi_id", "_b.nom_fr", "_b.latitude", "_b.longitude")
@@ -107,7 +107,7 @@ def _station_targets(stations: DataFrame) -> DataFrame:
 
 
 def nearest_stations_to_pois(requests: DataFrame, pois: DataFrame, stations: DataFrame) -> DataFrame:
-    found = locate_pois(requests, pois)
+    found = materialize(locate_pois(requests, pois), "found-pois")
     pts = found.select("request_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     near = nearest_target(pts, _station_targets(stations), ["request_id"],
                           ["stop_name", "stop_id", "station_lon", "station_lat"], ["stop_name", "stop_id"])
@@ -298,6 +298,7 @@ def pois_near_station(spark: SparkSession, base_dir: str, requests: DataFrame) -
 
 def nearest_station(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
     ctx = SearchContext(spark, base_dir)
+    requests = materialize(requests, "requests")
     return nearest_stations_to_pois(requests, ctx.pois.silver(), ctx.stations())
 
 

@@ -25,3 +25,9 @@ def test_frequent_grams_are_split(spark):
         return sorted(map(tuple, pairs.groupBy("id", "name").count().collect()))
 
     assert counted(found) == counted(every)
+
+
+def test_smallest_match_only(spark):
+    names = spark.createDataFrame([("Lyon B", 1), ("Lyon A", 2), ("Lyon A", 3), ("Paris", 4)], "name string, id int")
+    texts = spark.createDataFrame([(1, "lyon"), (2, "PAR"), (3, "x")], "rid int, t string")
+    assert {(r.rid, r.id) for r in match_text(texts, "t", names, "name", smallest=True).collect()} == {(1, 2), (1, 3), (2, 4)}
