@@ -348,7 +348,9 @@ def search_journeys_to_poi(spark: SparkSession, base_dir: str, requests: DataFra
     ctx = SearchContext(spark, base_dir)
     stations = ctx.stations()
     pois = ctx.pois.silver()
-    resolved = nearest_stations_to_pois(requests.select("request_id", "poi"), pois, stations)
+    requests = materialize(requests, "requests")
+    pois = materialize(pois.select("poi_id", "nom_fr", "commune", "latitude", "longitude"), "pois")
+    resolved = materialize(nearest_stations_to_pois(requests.select("request_id", "poi"), pois, stations), "resolved")
     towards = requests.join(resolved.select("request_id", F.col("stop_name").alias("arrival")), "request_id")
     centres = resolved.select("request_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
     found = run_search(towards, ctx.network(), stations, pois, ctx.factors(), centres)
