@@ -101,6 +101,14 @@ def test_nearest_target_equals_brute_force(spark):
         assert abs(got[qid][1] - d[best]) < 1e-6
 
 
+def test_cells_of_circles_are_never_broadcast(spark):
+    centres = spark.createDataFrame([(1, 46.0, 2.0)], "sid int, lat double, lon double")
+    points = spark.createDataFrame([("a", 1, 46.0, 2.0)], "kind string, n long, lat double, lon double")
+    counts = count_in_circles(centres, points, "sid", "kind", "n", (5, 50))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_nearest_in_a_smaller_circle(spark):
     rng = random.Random(8)
     points = [(f"p{i}", 46 + rng.gauss(0, 0.03), 2 + rng.gauss(0, 0.03)) for i in range(600)]
