@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ferrovia.functions import geo
 from ferrovia.operators.matching import match_text
 from ferrovia.operators.spatial import _cells, _nearest_cells, count_in_circles, flat_pairs_within, nearest_target, points_within, radius_to_nearest
+from ferrovia.session import materialize
 
 RNG = random.Random(7)
 
@@ -102,8 +103,9 @@ def test_nearest_target_equals_brute_force(spark):
 
 
 def test_cells_of_circles_are_never_broadcast(spark):
-    centres = spark.createDataFrame([(1, 46.0, 2.0)], "sid int, lat double, lon double")
-    points = spark.createDataFrame([("a", 1, 46.0, 2.0)], "kind string, n long, lat double, lon double")
+    # Stored tables have a known size, here a small one.
+    centres = materialize(spark.createDataFrame([(1, 46.0, 2.0)], "sid int, lat double, lon double"))
+    points = materialize(spark.createDataFrame([("a", 1, 46.0, 2.0)], "kind string, n long, lat double, lon double"))
     counts = count_in_circles(centres, points, "sid", "kind", "n", (5, 50))
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
