@@ -24,9 +24,14 @@ def calls_on(tt: Timetable, day: str) -> DataFrame:
 
 def timed_calls(calls: DataFrame, stops: DataFrame) -> DataFrame:
     """Distinct calls at stations with their times in seconds; unusable times are NULL."""
+    return call_seconds(calls, stops).distinct()
+
+
+def call_seconds(calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of ``timed_calls`` with their repeats, for sums that these do not change: it saves a shuffle of all calls."""
     return station_calls(calls, stops).filter("uic is not null").select(
         "trip_id", "stop_sequence", "uic", service_seconds("departure_time").alias("departure_s"),
-        service_seconds("arrival_time").alias("arrival_s")).distinct()
+        service_seconds("arrival_time").alias("arrival_s"))
 
 
 def reach_stations(calls: DataFrame, origin: str, start_s: int, change_s: int) -> DataFrame:
@@ -68,27 +73,58 @@ def returns_by_pair(calls: DataFrame) -> DataFrame:
         "stay_minutes", F.floor((F.col("return_s") - F.col("arrival_s")) / 60))
 
 
-def access_by_day(sights: DataFrame, calls: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
-    """Sights (``poi_id, uic``: the stations near each) that can be visited by train, per running day.
+def station_visits(calls: DataFrame) -> DataFrame:
+    """One row per trip and station: first arrival, last departure, and all stations at which the trip ``arrives``.
 
-    Sights near the same stations share their trains, so these are looked up once per set of stations, summed per
-    service, and only then spread over days and sights.
+    A trip does not arrive at its first call nor depart from its last one.
     """
-    near = materialize(sights.groupBy("poi_id").agg(F.array_sort(F.collect_set("uic")).alias("stations")), "sight-stations")
-    stations = near.select("stations").distinct().withColumn("uic", F.explode("stations"))
     trip = Window.partitionBy("trip_id")
     ends = calls.withColumns({"_first": F.min("stop_sequence").over(trip), "_last": F.max("stop_sequence").over(trip)})
-    visits = ends.groupBy("uic", "trip_id").agg(
+    visits = ends.groupBy("trip_id", "uic").agg(
         F.min(F.when(F.expr("stop_sequence > _first"), F.col("arrival_s"))).alias("arrival_s"),
         F.max(F.when(F.expr("stop_sequence < _last"), F.col("departure_s"))).alias("departure_s"))
-    visits = visits.join(trips.select("trip_id", "service_id").distinct(), "trip_id")
-    by_trip = visits.join(stations, "uic").groupBy("stations", "service_id", "trip_id").agg(
-        F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s"))
-    by_service = by_trip.groupBy("stations", "service_id").agg(
-        F.count("arrival_s").alias("n"), F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s"))
-    by_day = by_service.join(days, "service_id").groupBy("stations", "date").agg(
-        F.sum("n").alias("nb_trips"), F.min("arrival_s").alias("first_arrival_s"), F.max("departure_s").alias("last_departure_s"))
-    return near.join(by_day.filter("last_departure_s > first_arrival_s"), "stations").drop("stations")
+    return visits.withColumn("arrives", F.collect_set(F.when(F.col("arrival_s").isNotNull(), F.col("uic"))).over(trip))
+
+
+def access_by_day(sights: DataFrame, calls: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Sights (``poi_id, uic``: the stations near each) that can be visited by train, per running day.
+
+    Calls are summed per station and day before they meet the sights, so the work follows the calls plus the result.
+    A trip that arrives at several stations of a sight counts at the one with the smallest code: what it adds at
+    the others is taken off again, per station, day and ``others`` (the smaller codes close by at which it arrives).
+    """
+    near = materialize(sights.groupBy("poi_id").agg(F.array_sort(F.collect_set("uic")).alias("stations")), "sight-stations")
+    # Sights near the same stations share their trains.
+    places = materialize(near.select("stations").distinct().withColumn("place", F.monotonically_increasing_id()), "places")
+    stations = places.withColumn("uic", F.explode("stations"))
+    close = stations.select("uic", F.explode("stations").alias("_o")).groupBy("uic").agg(
+        F.collect_set(F.when(F.expr("_o < uic"), F.col("_o"))).alias("close"))
+
+    # Days are numbered, and 32 of them fit in one number: the first one's number / 32, then a bit for each.
+    dates = materialize(days.select("date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("date"))), "dates")
+    runs = (days.join(F.broadcast(dates), "date").groupBy("service_id", F.expr("_day div 32").alias("_block"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, _day % 32)")).alias("_bits"))
+            .groupBy("service_id").agg(F.collect_list(F.expr("shiftleft(_block, 32) | _bits")).alias("runs")))
+    # Sizes are guessed from compressed files, which hides how many rows these tables have: no broadcast.
+    running = trips.select("trip_id", "service_id").distinct().hint("merge").join(runs, "service_id").select("trip_id", "runs")
+    visits = station_visits(calls).hint("merge").join(running, "trip_id").join(close, "uic").select(
+        "uic", "arrival_s", "departure_s", "runs", F.array_sort(F.array_intersect("close", "arrives")).alias("others"))
+    # Together per station, or in several parts for a busy one: few rows are left of each part.
+    by_day = (visits.hint("rebalance", "uic").withColumn("_run", F.explode("runs"))
+              .withColumn("_bit", F.explode(F.array(*map(F.lit, range(32))))).filter("shiftright(_run, _bit) & 1 = 1")
+              .groupBy("uic", "others", F.expr("shiftright(_run, 32) * 32 + _bit").alias("_day"))
+              .agg(F.count("arrival_s").alias("n"), F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s")))
+    by_day = materialize(by_day, "station-days")
+    total = by_day.groupBy("uic", "_day").agg(
+        F.sum("n").alias("n"), F.min("arrival_s").alias("arrival_s"), F.max("departure_s").alias("departure_s"))
+    again = by_day.filter("size(others) > 0 and n > 0").select("uic", "_day", (-F.col("n")).alias("n"), "others")
+    found = (total.unionByName(again, allowMissingColumns=True).hint("merge").join(stations, "uic")
+             .filter("others is null or arrays_overlap(others, stations)")
+             .select("place", "_day", "n", "arrival_s", "departure_s").repartition("place").groupBy("place", "_day")
+             .agg(F.sum("n").alias("nb_trips"), F.min("arrival_s").alias("first_arrival_s"),
+                  F.max("departure_s").alias("last_departure_s")).filter("last_departure_s > first_arrival_s"))
+    return (near.hint("merge").join(places, "stations").select("poi_id", "place").hint("merge").join(found, "place").join(F.broadcast(dates), "_day")
+            .select("poi_id", "date", "nb_trips", "first_arrival_s", "last_departure_s"))
 
 
 # -------------------------------------------------------------------- jobs
@@ -98,7 +134,7 @@ def sight_access(spark: SparkSession, base_dir: str) -> DataFrame:
     # The radius is tested on the distance rounded to metres, so the search goes a metre further.
     pairs = build_proximity(tables.stations.dimension(), tables.pois.silver(), radii=(5,), max_radius_km=5.001)
     return access_by_day(pairs.filter("dans_5km = 1 and poi_id is not null and uic is not null").select("poi_id", "uic"),
-                         timed_calls(tt.stop_times(), tt.stops()), tt.trips(), running_days(tt.calendar()))
+                         call_seconds(tt.stop_times(), tt.stops()), tt.trips(), running_days(tt.calendar()))
 
 
 def earliest_arrivals(spark: SparkSession, base_dir: str, origin: str = "87000001", day: str = "2026-06-13",

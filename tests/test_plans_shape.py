@@ -61,3 +61,14 @@ def test_paths_are_built_per_pattern(spark, sf0001):
     journeys = net.patterns.trips.selectExpr("1L as request_id", "trip_id", "pattern_id", "1 as dep_seq", "2 as arr_seq")
     windows = [line for line in plan_text(_with_paths(journeys, net)).split("\n") if "Window [" in line]
     assert windows and all("pattern_id" in w and "trip_id" not in w for w in windows)
+
+
+def test_sights_meet_sums_of_calls_not_calls(spark):
+    from ferrovia.plans.day_travel import access_by_day
+    calls = [("t", 0, "a", 10, None), ("t", 1, "b", 30, 20), ("t", 2, "c", None, 40)]
+    found = access_by_day(spark.createDataFrame([("p", "b")], "poi_id string, uic string"),
+                          spark.createDataFrame(calls, "trip_id string, stop_sequence int, uic string, departure_s bigint, arrival_s bigint"),
+                          spark.createDataFrame([("t", "s")], "trip_id string, service_id string"),
+                          spark.createDataFrame([("s", "mon")], "service_id string, date string"))
+    assert "trip_id" not in plan_text(found)
+    assert [tuple(r) for r in found.collect()] == [("p", "mon", 1, 20, 30)]
