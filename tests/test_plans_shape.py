@@ -63,6 +63,15 @@ def test_paths_are_built_per_pattern(spark, sf0001):
     assert windows and all("pattern_id" in w and "trip_id" not in w for w in windows)
 
 
+def test_categories_of_pois_are_never_the_broadcast_side(spark):
+    from ferrovia.plans.proximity import poi_family_sets
+    from ferrovia.session import materialize
+    categories = materialize(spark.createDataFrame([("p", "Museum")], "poi_id string, categorie string"))
+    dim = materialize(spark.range(5000).selectExpr("'kind ' || id as categorie", "'Culture' as famille"))
+    text = plan_text(poi_family_sets(categories, dim))
+    assert "BuildRight" in text and "BuildLeft" not in text
+
+
 def test_sights_meet_sums_of_calls_not_calls(spark):
     from ferrovia.plans.day_travel import access_by_day
     calls = [("t", 0, "a", 10, None), ("t", 1, "b", 30, 20), ("t", 2, "c", None, 40)]
