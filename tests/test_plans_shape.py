@@ -63,6 +63,12 @@ def test_paths_are_built_per_pattern(spark, sf0001):
     assert windows and all("pattern_id" in w and "trip_id" not in w for w in windows)
 
 
+def test_modes_join_trips_only_by_pattern(spark, sf0001):
+    from ferrovia.plans.timetable import Timetable
+    joins = [line for line in plan_text(Timetable(spark, sf0001).modes()).split("\n") if "Join [" in line]
+    assert joins and not any("trip_id" in j for j in joins)
+
+
 def test_categories_of_pois_are_never_the_broadcast_side(spark):
     from ferrovia.plans.proximity import poi_family_sets
     from ferrovia.session import materialize
